@@ -61,7 +61,12 @@ def new_versions(staged: DataFrame, history: DataFrame | None = None) -> DataFra
     """
     staged = fingerprint_rows(staged) if "record_hash" not in staged.columns else staged
     if history is not None:
-        staged = staged.join(history.select(*VERSION_COLUMNS).distinct(), VERSION_COLUMNS, "left_anti")
+        # A pair the history holds from another upload is old.  Rows of the
+        # same upload stay, so an upload that arrives in parts keeps all its
+        # repeats.
+        seen = history.select(*VERSION_COLUMNS, F.col("batch_id").alias("_seen_batch")).distinct()
+        cond = [staged[c] == seen[c] for c in VERSION_COLUMNS] + [staged["batch_id"] != seen["_seen_batch"]]
+        staged = staged.join(seen, cond, "left_anti")
     upload_order = staged.groupBy("batch_id").agg(F.min("seq").alias("_upload_order"))
     ordered = staged.join(upload_order, "batch_id")
     first = ordered.groupBy(*VERSION_COLUMNS).agg(F.min("_upload_order").alias("_upload_order"))

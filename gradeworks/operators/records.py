@@ -79,6 +79,7 @@ class ScoreChanges:
 
     table: DataFrame
     outcomes: DataFrame
+    created: DataFrame  # the inserted rows, with their request's seq and time
 
 
 def score_patch_checks(requests: DataFrame) -> DataFrame:
@@ -151,7 +152,8 @@ def apply_score_changes(records: DataFrame, requests: DataFrame) -> ScoreChanges
         F.when(F.col("_creator_seq").isNotNull(), F.col("_creator_seq") + F.lit(base))
         .otherwise(F.col("_initial_live_id")))
 
-    created = judged.filter(F.col("outcome") == "created").select(
+    inserted = judged.filter(F.col("outcome") == "created").select(
+        "seq", "requested_at",
         (F.col("seq") + F.lit(base)).alias("id"), "student_id", "name", "age", "gender",
         *[F.col(f"_stored_{c}").alias(c) for c in SCORE_MARK_COLUMNS], "previous_gpa",
         F.col("_stored_lectures_attended").alias("lectures_attended"),
@@ -159,7 +161,7 @@ def apply_score_changes(records: DataFrame, requests: DataFrame) -> ScoreChanges
         F.col("requested_at").alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"),
         F.lit(False).alias("is_deleted"))
-    table = records.select(*SCORE_RECORD_COLUMNS).unionByName(created)
+    table = records.select(*SCORE_RECORD_COLUMNS).unionByName(inserted.select(*SCORE_RECORD_COLUMNS))
 
     patches = acting.filter(F.col("outcome") == "patched") \
         .select(F.col("_target_id").alias("id"), "seq", "requested_at", *SCORE_PATCH_FIELDS)
@@ -170,7 +172,7 @@ def apply_score_changes(records: DataFrame, requests: DataFrame) -> ScoreChanges
     table = service_scores(table).select(*SCORE_RECORD_COLUMNS, *SERVICE_COLUMNS)
 
     outcomes = judged.select("seq", "op", "student_id", "outcome", "errors")
-    return ScoreChanges(table, outcomes)
+    return ScoreChanges(table, outcomes, inserted)
 
 
 def insert_scores(records: DataFrame, requests: DataFrame) -> ScoreChanges:
@@ -297,14 +299,15 @@ def apply_roster_changes(students: DataFrame, requests: DataFrame,
 
     judged = reqs.join(decided, "seq")
     base = _next_id_base(initial)
-    created = judged.filter(F.col("outcome") == "created").select(
+    inserted = judged.filter(F.col("outcome") == "created").select(
+        "seq", "requested_at",
         (F.col("seq") + F.lit(base)).alias("id"), "student_id", "name", "age", "gender", "email",
         "previous_gpa", F.lit(DEFAULT_ROLE).alias("role"),
         F.coalesce(F.col("status"), F.lit(DEFAULT_STATUS)).alias("status"),
         F.col("requested_at").alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"),
         F.lit(False).alias("is_deleted"))
-    table = initial.unionByName(created)
+    table = initial.unionByName(inserted.select(*STUDENT_COLUMNS))
     ids = table.select("id", "student_id")
     patches = judged.filter(F.col("outcome") == "patched") \
         .select("student_id", "seq", "requested_at", *STUDENT_PATCH_FIELDS)
@@ -385,3 +388,109 @@ def lookup_live_scores(records: DataFrame, keys: DataFrame) -> DataFrame:
         .groupBy("student_id").agg(F.max("id").alias("score_id"))
     return wanted.join(live, "student_id", "left").select(
         "student_id", F.col("score_id").isNotNull().alias("found"), "score_id")
+
+
+# --------------------------------------------------------------- export seed
+
+@dataclass
+class ExportSeed:
+    """Result of seeding from CSV exports."""
+
+    students: DataFrame
+    scores: DataFrame
+    created_scores: DataFrame  # inserted score rows with service columns
+    counts: DataFrame  # (target, outcome, rows), all six rows
+
+
+def seed_from_exports(students: DataFrame, records: DataFrame, raw: DataFrame, seeded: DataFrame,
+                      domain: str, clock: Column | None = None) -> ExportSeed:
+    """Register students and insert scores from exported lines, first line wins.
+
+    ``raw`` holds each line's cell text bound by header name and ``seeded``
+    the leniently parsed values, both keyed by (file_name, line_no); lines
+    apply in that order.  A line whose student_id cell is not an integer
+    fails both targets.  Students get a stripped name, NULL for empty age,
+    gender or GPA, an e-mail built from the id and the role 'student'.
+    Scores get the lenient marks (0 when bad or missing) and are judged by
+    the entry rules.  E-mails are built from ids, so only an existing row
+    of another id can hold a seeded student's e-mail.
+    """
+    clock = clock if clock is not None else F.current_timestamp()
+    order = F.struct("file_name", "line_no")
+    lines = raw.select("file_name", "line_no",
+                       F.col("student_id").alias("_id_text"), F.col("name").alias("_name_text"),
+                       F.col("age").alias("_age_text"), F.col("gender").alias("_gender_text"),
+                       F.col("previous_gpa").alias("_gpa_text")) \
+        .join(seeded, ["file_name", "line_no"])
+    id_ok = F.coalesce(F.col("_id_text").rlike(r"^\s*[+-]?[0-9]+\s*$"), F.lit(False))
+    lines = lines.withColumns({"_id_ok": id_ok, "_order": order})
+
+    # Students.
+    def blank_to_null(c: Column) -> Column:
+        text = strip_whitespace(c)
+        return F.when(text != "", text)
+
+    roster_lines = lines.withColumns({
+        "_s_name": strip_whitespace(F.coalesce(F.col("_name_text"), F.lit(""))),
+        "_s_gender": blank_to_null(F.col("_gender_text")),
+        "_s_age": F.when(F.col("_age_text").rlike(r"^\s*[+-]?[0-9]+\s*$"),
+                         F.trim(F.col("_age_text")).try_cast("int")),
+        "_s_gpa": F.when(F.col("_gpa_text").rlike(r"^\s*\S+\s*$"),
+                         F.trim(F.col("_gpa_text")).try_cast("double")),
+        "_s_email": F.format_string("s%d@%s", F.col("student_id"), F.lit(domain)),
+    })
+    roster_lines = roster_lines.withColumn(
+        "_failed", ~F.col("_id_ok") | blank_after_trim(F.col("_s_name")))
+    existing_ids = students.select("student_id", F.lit(True).alias("_known"))
+    held = students.filter(F.col("email").isNotNull()) \
+        .select(F.col("email").alias("_s_email"), F.lit(True).alias("_held")).distinct()
+    judged = roster_lines.join(existing_ids, "student_id", "left").join(held, "_s_email", "left")
+    open_lines = judged.filter(~F.col("_failed") & F.col("_known").isNull() & F.col("_held").isNull())
+    firsts = open_lines.groupBy("student_id").agg(F.min("_order").alias("_order"))
+    created_students = open_lines.join(firsts, ["student_id", "_order"], "left_semi")
+    student_counts = judged.join(firsts.withColumn("_created", F.lit(True)),
+                                 ["student_id", "_order"], "left").select(
+        F.when(F.col("_failed"), F.lit("failed"))
+        .when(F.col("_created"), F.lit("created")).otherwise(F.lit("duplicate")).alias("outcome"))
+    base_student = _next_id_base(students)
+    new_students = created_students.select(
+        (F.lit(base_student + 1) + F.monotonically_increasing_id()).alias("id"), "student_id",
+        F.col("_s_name").alias("name"), F.col("_s_age").alias("age"),
+        F.col("_s_gender").alias("gender"), F.col("_s_email").alias("email"),
+        F.col("_s_gpa").alias("previous_gpa"), F.lit(DEFAULT_ROLE).alias("role"),
+        F.lit(DEFAULT_STATUS).alias("status"), clock.alias("created_at"),
+        F.lit(None).cast("timestamp").alias("updated_at"), F.lit(False).alias("is_deleted"))
+    next_students = students.select(*STUDENT_COLUMNS).unionByName(new_students)
+
+    # Scores.
+    marks = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in SCORE_MARK_COLUMNS + ["previous_gpa"]}
+    marks.update({c: F.coalesce(F.col(c), F.lit(0)) for c in ["lectures_attended", "labs_attended"]})
+    score_lines = lines.withColumns(marks).withColumns(
+        {"name": F.lit(None).cast("string"), "gender": F.lit(None).cast("string")})
+    score_lines = score_lines.withColumn("errors", error_list(score_entry_rules())) \
+        .withColumn("_valid", F.col("_id_ok") & (F.size("errors") == 0))
+    live = records.filter(is_live(F.col("is_deleted"))).select("student_id").distinct() \
+        .withColumn("_live", F.lit(True))
+    scored = score_lines.join(live, "student_id", "left")
+    open_scores = scored.filter(F.col("_valid") & F.col("_live").isNull())
+    first_scores = open_scores.groupBy("student_id").agg(F.min("_order").alias("_order"))
+    score_counts = scored.join(first_scores.withColumn("_created", F.lit(True)),
+                               ["student_id", "_order"], "left").select(
+        F.when(~F.col("_valid"), F.lit("failed"))
+        .when(F.col("_created"), F.lit("created")).otherwise(F.lit("duplicate")).alias("outcome"))
+    base_score = _next_id_base(records)
+    inserted = open_scores.join(first_scores, ["student_id", "_order"], "left_semi").select(
+        (F.lit(base_score + 1) + F.monotonically_increasing_id()).alias("id"), "student_id",
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("int").alias("age"),
+        F.lit(None).cast("string").alias("gender"),
+        *[stored_mark(c).alias(c) for c in SCORE_MARK_COLUMNS], "previous_gpa",
+        F.col("lectures_attended").cast("int").alias("lectures_attended"),
+        F.col("labs_attended").cast("int").alias("labs_attended"),
+        clock.alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"),
+        F.lit(False).alias("is_deleted"))
+    next_scores = records.select(*SCORE_RECORD_COLUMNS).unionByName(inserted)
+    created_scores = service_scores(inserted).withColumns(
+        {"seq": F.col("id"), "requested_at": F.col("created_at")})
+
+    counts = load_outcomes(score_counts, student_counts)
+    return ExportSeed(next_students, service_scores(next_scores), created_scores, counts)

@@ -219,7 +219,7 @@ def filter_scores(live: DataFrame, pass_fail: str | None = None, grade: str | No
     if grade is not None:
         out = out.filter(F.col("grade") == F.lit(grade.upper()))
     if gender is not None:
-        out = out.filter(F.col("gender").ilike(F.lit(gender)))
+        out = out.filter(F.col("gender").ilike(gender))
     return out.select("id", "student_id", "name", "gender", "total_score", "grade", "pass_fail")
 
 
@@ -228,9 +228,9 @@ def search_students(students: DataFrame, gender: str | None = None,
     """Live roster rows whose gender and name contain the given text, ignoring case."""
     out = students.filter(is_live(F.col("is_deleted")))
     if gender is not None:
-        out = out.filter(F.col("gender").ilike(F.lit(f"%{gender}%")))
+        out = out.filter(F.col("gender").ilike(f"%{gender}%"))
     if search is not None:
-        out = out.filter(F.col("name").ilike(F.lit(f"%{search}%")))
+        out = out.filter(F.col("name").ilike(f"%{search}%"))
     return out.select("id", "student_id", "name", "gender", "email")
 
 
@@ -244,4 +244,5 @@ def paginate(live: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame:
     # A page holds at most 100 rows: numbering them in one partition is cheap.
     numbered = rows.withColumn("page_position",
                                F.row_number().over(Window.orderBy("id")).cast("int"))
-    return numbered.crossJoin(total).select(  # a page by one row"id", "student_id", "total_count", "page_position")
+    # A page by one row.
+    return numbered.crossJoin(total).select("id", "student_id", "total_count", "page_position")

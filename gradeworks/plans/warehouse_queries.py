@@ -272,3 +272,12 @@ def csv_marks_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     wh.replace(invalid, "quarantine")
     return wh.read("staging")
 
+
+
+def at_risk_model_job(spark: SparkSession, base: str) -> DataFrame:
+    """Train the early-warning model on the current rows and score every row."""
+    from gradeworks.operators.model import score_at_risk, train_at_risk
+
+    features = marts.ml_features(current_rows(spark, base), clock_column()).checkpoint()
+    trained = train_at_risk(features)
+    return score_at_risk(trained, features)
