@@ -45,7 +45,9 @@ def stamp_batch(df: DataFrame) -> DataFrame:
     """Load columns of the history: time, UTC date and batch id of the upload."""
     return df.withColumns({
         "bronze_loaded_at": F.col("loaded_at"),
-        "bronze_loaded_date": F.to_date("loaded_at"),
+        # The UTC calendar date, whatever the session's time zone.
+        "bronze_loaded_date": F.date_from_unix_date(
+            F.floor(F.unix_seconds(F.col("loaded_at")) / 86400).cast("int")),
         "bronze_batch_id": F.col("batch_id"),
     })
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeworks.functions.numeric import (
+    exact_mean,
     mean_half_up,
     pct_half_up,
     round_half_even,
@@ -195,7 +196,7 @@ def tier_distribution(silver: DataFrame) -> DataFrame:
 def grade_stats(silver: DataFrame) -> DataFrame:
     return silver.agg(
         F.min("grade_10").alias("min_grade_10"),
-        F.avg("grade_10").alias("mean_grade_10"),
+        exact_mean(F.col("grade_10"), 2).cast("double").alias("mean_grade_10"),
         F.max("grade_10").alias("max_grade_10"),
         F.stddev_samp("grade_10").alias("stddev_grade_10"),
     )

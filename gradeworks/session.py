@@ -29,22 +29,22 @@ def build_session(app_name: str = "gradeworks", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for written tables, stream state and checkpoints.
 
-    Written tables, stream checkpoints and lineage checkpoints all live
-    below it, so they survive the loss of any executor.
+    This is ``spark.checkpoint.dir`` when the session names one; otherwise
+    the folder the context checkpoints to; otherwise a folder inside the
+    session's warehouse location (``spark.sql.warehouse.dir``), which is
+    shared storage on a cluster.  The context's checkpoint folder is set to
+    it when the session has none, so ``DataFrame.checkpoint`` works.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and spark.sparkContext.getCheckpointDir():
+        # The context adds a random child folder; write beside it.
+        base = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-        if base:
-            # The context adds a random child folder; write beside it.
-            base = base.rsplit("/", 1)[0]
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_gradeworks"
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(f"{base.rstrip('/')}/_checkpoints")
     return base.rstrip("/")
 
 
