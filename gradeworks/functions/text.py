@@ -13,18 +13,20 @@ _EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f\x85]+|[\s\x1c-\x1f\x85]+$"
 def double_text(col: Column) -> Column:
     """Print a double in its shortest form with at least one decimal.
 
-    80 -> '80.0', 2.675 -> '2.675', 1e7 -> '10000000.0'.  Values between
-    1e-4 and 1e16 print in plain notation; zero keeps its sign; others
-    (NaN, infinities, extreme magnitudes) use Java's notation.
+    80 -> '80.0', 2.675 -> '2.675', 1e7 -> '10000000.0'.  Between 1e-3 and
+    1e7 Java's own text of a double is already that form; from 1e-4 and
+    up to 1e16 the same digits are printed without an exponent; zero keeps
+    its sign; NaN, infinities and other magnitudes use Java's notation.
     """
-    plain = col.cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
     magnitude = F.abs(col)
-    in_range = (magnitude >= F.lit(1e-4)) & (magnitude < F.lit(1e16))
+    java = col.cast("string")
+    plain = F.regexp_replace(F.regexp_replace(col.cast("decimal(38,18)").cast("string"), "0+$", ""),
+                             r"\.$", ".0")
     return F.when(col.isNull(), F.lit(None).cast("string")) \
         .when(F.isnan(col), F.lit("NaN")) \
-        .when(in_range, plain) \
-        .otherwise(col.cast("string"))
+        .when((magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7)), java) \
+        .when((magnitude >= F.lit(1e-4)) & (magnitude < F.lit(1e16)), plain) \
+        .otherwise(java)
 
 
 def strip_whitespace(col: Column) -> Column:

@@ -86,17 +86,15 @@ def latest_per_key(history: DataFrame, recency: list[str] | None = None) -> Data
     """The most recently loaded row per (student_id, semester).
 
     Recency is ``bronze_loaded_at``, then ``seq``, then ``record_hash``
-    (all descending).  Identical repeated rows collapse into one.  The pick
-    is an aggregate of a struct ordered by the recency columns, so Spark
-    combines partial results map-side instead of moving a hot key's rows
-    to one task.
+    (all descending).  Identical repeated rows collapse into one.  Spark
+    plans the top-1 filter as a partial group limit before the shuffle, so
+    each task sends at most one row per key: a hot student moves no more
+    data than any other.
     """
     recency = recency or ["bronze_loaded_at", "seq", "record_hash"]
-    payload = [c for c in history.columns if c not in KEY_COLUMNS]
-    picked = history.groupBy(*KEY_COLUMNS).agg(
-        F.max(F.struct(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(recency)],
-                       F.struct(*payload).alias("_row"))).alias("_pick"))
-    return picked.select(*KEY_COLUMNS, "_pick._row.*").select(*history.columns)
+    order = Window.partitionBy(*KEY_COLUMNS).orderBy(*[F.desc(c) for c in recency])
+    return history.withColumn("_rank", F.row_number().over(order)) \
+        .filter(F.col("_rank") == 1).drop("_rank")
 
 
 def dedup_stats(history: DataFrame) -> DataFrame:
