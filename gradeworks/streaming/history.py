@@ -37,7 +37,7 @@ def append_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     current = None
     if _exists(spark, history_path):
         current = spark.read.parquet(history_path).filter(F.col(BATCH_COLUMN) != batch_id)
-    new_rows = hist.new_versions(valid, current).select(*hist.HISTORY_COLUMNS) \
+    new_rows = hist.new_versions(valid, current, uploads_continue=True).select(*hist.HISTORY_COLUMNS) \
         .withColumn(BATCH_COLUMN, F.lit(batch_id))
     (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("semester", "bronze_loaded_date", BATCH_COLUMN).parquet(history_path))
