@@ -52,28 +52,18 @@ def stamp_batch(df: DataFrame) -> DataFrame:
     })
 
 
-def new_versions(staged: DataFrame, history: DataFrame | None = None,
-                 uploads_continue: bool = False) -> DataFrame:
+def new_versions(staged: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Rows of ``staged`` that the history must append.
 
-    A (business_key, record_hash) pair already in ``history`` is skipped.
+    A (business_key, record_hash) pair already in ``history`` is skipped,
+    and an upload the history already holds is a replay and adds nothing.
     Among the uploads of ``staged`` (ordered by each upload's smallest seq)
     only the first upload holding a pair keeps it, with all its repeats.
-
-    An upload the history already holds is a replay and adds nothing.  With
-    ``uploads_continue`` (a stream, where one upload can arrive in several
-    parts) rows of an upload already in the history are new parts of it
-    instead, and only pairs held by other uploads are skipped.
-
     Every step is an aggregation or an equi-join on the full pair, so one
     hot student spreads over as many tasks as it has distinct versions.
     """
     staged = fingerprint_rows(staged) if "record_hash" not in staged.columns else staged
-    if history is not None and uploads_continue:
-        seen = history.select(*VERSION_COLUMNS, F.col("batch_id").alias("_seen_batch")).distinct()
-        cond = [staged[c] == seen[c] for c in VERSION_COLUMNS] + [staged["batch_id"] != seen["_seen_batch"]]
-        staged = staged.join(seen, cond, "left_anti")
-    elif history is not None:
+    if history is not None:
         staged = staged.join(history.select("batch_id").distinct(), "batch_id", "left_anti") \
             .join(history.select(*VERSION_COLUMNS).distinct(), VERSION_COLUMNS, "left_anti")
     upload_order = staged.groupBy("batch_id").agg(F.min("seq").alias("_upload_order"))

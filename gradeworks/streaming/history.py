@@ -1,11 +1,16 @@
 """The mark history fed by a stream of uploads.
 
-Each micro-batch is validated (invalid rows go to a quarantine folder),
-fingerprinted, and its new versions appended to the history.  Writes are
-keyed by the micro-batch id (dynamic overwrite of that batch's partitions
-only), so a batch replayed after a failure replaces its own output instead
-of adding it twice.  Rows of one upload split over several micro-batches
-keep all their repeats, as in the batch load.
+The stream validates each arriving row, sends failures to a quarantine
+sink and appends the fingerprinted valid rows to a landing log.  Both
+sinks are exactly-once file sinks with their own checkpoints, so a stop
+and restart neither loses nor repeats a row, and the log is only ever
+appended.
+
+The history is a function of the whole log: for every (business key,
+content hash) pair, the rows of the first upload (by its smallest seq)
+that holds it.  Deriving it from the log, rather than deciding row by row
+as rows arrive, makes the result independent of how uploads are split
+into micro-batches and of the order in which their parts arrive.
 """
 
 from __future__ import annotations
@@ -14,40 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks.operators import history as hist
-from gradeworks.operators.validation import split_valid, validate_marks
+from gradeworks.operators.validation import validate_marks
 from gradeworks.sources.tables import stream_table
-from gradeworks.streaming.outbox import StreamPaths
-
-BATCH_COLUMN = "stream_batch"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def append_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
-    spark = batch.sparkSession
-    valid, invalid = split_valid(validate_marks(batch))
-    (invalid.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN)
-     .parquet(paths.output("quarantine")))
-    history_path = paths.output("history")
-    current = None
-    if _exists(spark, history_path):
-        current = spark.read.parquet(history_path).filter(F.col(BATCH_COLUMN) != batch_id)
-    new_rows = hist.new_versions(valid, current, uploads_continue=True).select(*hist.HISTORY_COLUMNS) \
-        .withColumn(BATCH_COLUMN, F.lit(batch_id))
-    (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("semester", "bronze_loaded_date", BATCH_COLUMN).parquet(history_path))
+from gradeworks.streaming.outbox import StreamPaths, run_to_sink
 
 
 def run_history_stream(spark: SparkSession, base: str, paths: StreamPaths,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed every available upload through the history; return the history rows."""
+    """Feed every available upload into the log; return the history it defines."""
     uploads = stream_table(spark, base, "mark_rows", max_files_per_trigger)
-    (uploads.writeStream.foreachBatch(lambda df, bid: append_batch(df, bid, paths))
-     .option("checkpointLocation", paths.checkpoint("history"))
-     .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(paths.output("history")).select(*hist.HISTORY_COLUMNS)
+    annotated = validate_marks(uploads)
+    valid = hist.fingerprint_rows(annotated.filter("is_valid").drop("errors", "is_valid"))
+    run_to_sink(valid, paths, "landing")
+    run_to_sink(annotated.filter(~F.col("is_valid")).drop("is_valid"), paths, "quarantine")
+    return history_of(spark, paths)
+
+
+def history_of(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The version history defined by everything the log holds so far."""
+    return hist.new_versions(spark.read.parquet(paths.output("landing"))) \
+        .select(*hist.HISTORY_COLUMNS)
