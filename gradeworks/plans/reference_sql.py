@@ -529,6 +529,74 @@ SELECT j.seq, j.student_id,
             WHEN j.seq = f.seq THEN 'created' ELSE 'duplicate' END AS outcome
 FROM j LEFT JOIN firsts f USING (student_id)"""
 
+
+VALIDATE_MARKS = f"SELECT seq, {ERRORS} AS errors, len({ERRORS}) = 0 AS is_valid FROM mark_rows"
+
+_MARK_COLUMNS = ["seq", "batch_id", "source_file", "semester", "loaded_at", "student_id", "name", "age",
+                 "gender", "quiz1_marks", "quiz2_marks", "quiz3_marks", "midterm_marks", "final_marks",
+                 "previous_gpa", "lectures_attended", "labs_attended"]
+
+NULL_PROFILE = f"""
+WITH valid AS (SELECT * FROM mark_rows WHERE len({ERRORS}) = 0),
+counts AS (SELECT {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in _MARK_COLUMNS)}
+           FROM valid)
+SELECT column_name, null_count::BIGINT AS null_count
+FROM (UNPIVOT counts ON {", ".join(_MARK_COLUMNS)} INTO NAME column_name VALUE null_count)
+WHERE null_count > 0"""
+
+
+def _entry_rule(col: str, hi: int) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN 'missing {col}' "
+            f"WHEN isnan({col}) OR {col} < 0 OR {col} > {hi} THEN 'invalid {col}' END")
+
+
+_ENTRY_ERRORS = ("list_filter([CASE WHEN student_id IS NULL THEN 'missing student_id' END, "
+                 + ", ".join(_entry_rule(c, hi) for c, hi in [("quiz1_marks", 10), ("quiz2_marks", 10),
+                                                             ("quiz3_marks", 10), ("midterm_marks", 30),
+                                                             ("final_marks", 50)])
+                 + ", CASE WHEN length(name) > 100 THEN 'invalid name' END"
+                 + ", CASE WHEN length(gender) > 10 THEN 'invalid gender' END], lambda x: x IS NOT NULL)")
+
+VALIDATE_SCORE_ENTRIES = f"""
+SELECT seq, {_ENTRY_ERRORS} AS errors, len({_ENTRY_ERRORS}) = 0 AS is_valid,
+       {_s('quiz1_marks', 1)} AS quiz1_marks, {_s('quiz2_marks', 1)} AS quiz2_marks,
+       {_s('quiz3_marks', 1)} AS quiz3_marks, {_s('midterm_marks', 1)} AS midterm_marks,
+       {_s('final_marks', 1)} AS final_marks, coalesce(lectures_attended, 0) AS lectures_attended,
+       coalesce(labs_attended, 0) AS labs_attended
+FROM score_requests WHERE op = 'create'"""
+
+SOFT_DELETE_RECORDS = """
+WITH sd AS (SELECT * FROM score_requests WHERE op = 'delete'),
+live AS (SELECT DISTINCT student_id FROM score_records WHERE is_deleted = false),
+first_sd AS (SELECT student_id, min(seq) AS seq FROM sd WHERE student_id IN (SELECT student_id FROM live)
+             GROUP BY 1),
+td AS (SELECT * FROM student_requests WHERE op = 'delete'),
+present AS (SELECT student_id FROM students WHERE coalesce(is_deleted, false) = false),
+first_td AS (SELECT student_id, min(seq) AS seq FROM td WHERE student_id IN (SELECT student_id FROM present)
+             GROUP BY 1)
+SELECT 'score_records' AS table_name, sd.seq, sd.student_id,
+       CASE WHEN f.seq IS NOT NULL THEN 'deleted' ELSE 'missing' END AS outcome
+FROM sd LEFT JOIN first_sd f ON f.seq = sd.seq
+UNION ALL
+SELECT 'students', td.seq, td.student_id, CASE WHEN f.seq IS NOT NULL THEN 'deleted' ELSE 'missing' END
+FROM td LEFT JOIN first_td f ON f.seq = td.seq"""
+
+SEARCH_STUDENTS = """
+SELECT id, student_id, name, gender, email FROM students
+WHERE is_deleted = false AND gender ILIKE '%male%' AND name ILIKE '%an%'"""
+
+CSV_HEADER_CHECK = r"""
+WITH lines AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS text FROM mark_lines),
+headers AS (SELECT file_name, string_split(regexp_replace(text, '^\x{FEFF}', ''), ',') AS header
+            FROM lines WHERE line_no = 1),
+counts AS (SELECT file_name, count(*) AS n FROM lines WHERE line_no > 1 AND text <> '' GROUP BY 1)
+SELECT h.file_name, h.header, coalesce(c.n, 0)::BIGINT AS data_lines,
+       h.header = ['student_id', 'name', 'age', 'gender', 'quiz1_marks', 'quiz2_marks', 'quiz3_marks',
+                   'midterm_marks', 'final_marks', 'previous_gpa', 'lectures_attended',
+                   'labs_attended'] AS header_ok
+FROM headers h LEFT JOIN counts c USING (file_name)"""
+
+
 # Every reference query, by the name of the job it checks.
 ALL = {
     "validation_summary": VALIDATION_SUMMARY,
@@ -570,4 +638,10 @@ ALL = {
     "read_receipts_apply": READ_RECEIPTS_APPLY,
     "notification_inbox": NOTIFICATION_INBOX,
     "insert_scores": INSERT_SCORES,
+    "validate_marks": VALIDATE_MARKS,
+    "null_profile": NULL_PROFILE,
+    "validate_score_entries": VALIDATE_SCORE_ENTRIES,
+    "soft_delete_records": SOFT_DELETE_RECORDS,
+    "search_students": SEARCH_STUDENTS,
+    "csv_header_check": CSV_HEADER_CHECK,
 }
