@@ -22,7 +22,12 @@ def create_notifications_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fan_out_notifications_job(spark: SparkSession, base: str) -> DataFrame:
-    return notes.fan_out(read_table(spark, base, "message_requests"))
+    """Fan out accepted requests; record sent counts and rejected requests beside the rows."""
+    requests = read_table(spark, base, "message_requests")
+    wh = Warehouse(spark, work_dir(spark, "fan_out_notifications"))
+    wh.replace(notes.sent_per_request(requests), "sent_per_request")
+    wh.replace(notes.judge_message_requests(requests).filter(~F.col("accepted")), "rejected")
+    return notes.fan_out(requests)
 
 
 def score_posted_notifications_job(spark: SparkSession, base: str) -> DataFrame:
@@ -30,7 +35,11 @@ def score_posted_notifications_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def at_risk_alerts_job(spark: SparkSession, base: str) -> DataFrame:
-    return notes.render_risk_alerts(read_table(spark, base, "risk_events"))
+    """Render alerts; record the sent count per event beside the rows."""
+    events = read_table(spark, base, "risk_events")
+    wh = Warehouse(spark, work_dir(spark, "at_risk_alerts"))
+    wh.replace(notes.alerts_sent_per_event(events), "sent_per_event")
+    return notes.render_risk_alerts(events)
 
 
 def risk_alerts_from_scores_job(spark: SparkSession, base: str) -> DataFrame:
@@ -39,13 +48,21 @@ def risk_alerts_from_scores_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mark_read_job(spark: SparkSession, base: str) -> DataFrame:
-    return notes.mark_read(read_table(spark, base, "notifications"),
-                           read_table(spark, base, "read_requests"))
+    """Outcome per single-message request; the next outbox is written beside it."""
+    outbox = read_table(spark, base, "notifications")
+    singles = read_table(spark, base, "read_requests").filter(F.col("notification_id").isNotNull())
+    wh = Warehouse(spark, work_dir(spark, "mark_read"))
+    wh.replace(notes.apply_read_receipts(outbox, singles), "notifications")
+    return notes.mark_read(outbox, singles)
 
 
 def mark_all_read_job(spark: SparkSession, base: str) -> DataFrame:
-    return notes.mark_all_read(read_table(spark, base, "notifications"),
-                               read_table(spark, base, "read_requests"))
+    """Messages per mark-all recipient; the next outbox is written beside it."""
+    outbox = read_table(spark, base, "notifications")
+    everyone = read_table(spark, base, "read_requests").filter(F.col("notification_id").isNull())
+    wh = Warehouse(spark, work_dir(spark, "mark_all_read"))
+    wh.replace(notes.apply_read_receipts(outbox, everyone), "notifications")
+    return notes.mark_all_read(outbox, everyone)
 
 
 def read_receipts_apply_job(spark: SparkSession, base: str) -> DataFrame:
@@ -105,6 +122,13 @@ def notification_outbox_build_job(spark: SparkSession, base: str) -> DataFrame:
         "source": F.lit(None).cast("string"), "source_id": F.lit(None).cast("long"),
         "position": F.lit(None).cast("int")}), "notifications")
     rendered = outbox_rows(spark, base)
+    rejected = notes.rejected_score_events(read_table(spark, base, "score_events")).select(
+        F.lit("score_events").alias("source"), F.col("event_id").alias("source_id"), "reason") \
+        .unionByName(notes.judge_message_requests(read_table(spark, base, "message_requests"))
+                     .filter(~F.col("accepted")).select(
+                         F.lit("message_requests").alias("source"),
+                         F.col("request_id").alias("source_id"), "reason"))
+    wh.replace(rejected, "rejected")
     for _ in range(2):
         append_to_outbox(wh, rendered, "notifications")
     return wh.read("notifications").filter(F.col("source").isNotNull()).select(*notes.OUTBOX_COLUMNS)

@@ -133,6 +133,7 @@ def refresh_silver(wh: Warehouse) -> DataFrame:
     upsert).  Writing it whole leaves no stale copy of a regraded row.
     """
     history = wh.read("bronze").select(*hist.HISTORY_COLUMNS)
+    wh.replace(hist.dedup_stats(history), "silver_dedup_stats")
     silver = silver_grades(hist.latest_per_key(history))
     wh.replace(silver, "silver", partition_by=["semester", "letter_grade"])
     return wh.read("silver").select(*silver.columns)

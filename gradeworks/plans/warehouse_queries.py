@@ -27,7 +27,14 @@ from gradeworks.operators.validation import (
     validation_error_counts as error_counts,
     validation_summary as summary,
 )
-from gradeworks.plans.warehouse import Warehouse, ingest, load_history, refresh_gold, refresh_silver
+from gradeworks.plans.warehouse import (
+    Warehouse,
+    ingest,
+    load_history,
+    refresh_gold,
+    refresh_silver,
+    summary_row,
+)
 from gradeworks.plans.warehouse import run_pipeline
 from gradeworks.session import work_dir
 from gradeworks.sources import csv_lines
@@ -270,6 +277,8 @@ def csv_marks_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse(spark, work_dir(spark, "csv_marks_ingest"))
     wh.replace(valid.select("file_name", "line_no", "semester", *MARK_SOURCE_COLUMNS), "staging")
     wh.replace(invalid, "quarantine")
+    wh.replace(summary_row(spark, wh.read("staging").count(), wh.read("quarantine").count()),
+               "validation_summary")
     return wh.read("staging")
 
 
