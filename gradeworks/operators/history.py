@@ -116,3 +116,37 @@ def load_history(history: DataFrame, last: int = 5) -> DataFrame:
     order = Window.orderBy(F.desc("bronze_loaded_at"), F.desc("bronze_batch_id"))
     return top.select(F.row_number().over(order).cast("int").alias("position"),
                       "bronze_batch_id", "bronze_loaded_at", "rows_added")
+
+
+def upload_quality(marks: DataFrame) -> DataFrame:
+    """Per upload: rows, invalid rows and share, repeated deliveries, versions kept.
+
+    ``repeated_rows`` counts extra copies of a row (same seq delivered
+    again); ``new_versions`` counts the rows the history keeps from the
+    upload and ``resent_rows`` the valid rows whose content an earlier
+    upload already brought.  Each figure is a two-level aggregate, so a
+    large upload spreads over many tasks.
+    """
+    from gradeworks.functions.numeric import pct_half_up
+    from gradeworks.operators.validation import validate_marks
+
+    annotated = validate_marks(marks)
+    per_seq = annotated.groupBy("batch_id", "seq").agg(
+        F.count(F.lit(1)).alias("_copies"), F.count_if("is_valid").alias("_valid"),
+        F.max("semester").alias("_semester"), F.max("loaded_at").alias("_loaded_at"),
+        F.max("source_file").alias("_source_file"))
+    per_upload = per_seq.groupBy("batch_id").agg(
+        F.max("_semester").alias("semester"), F.max("_loaded_at").alias("loaded_at"),
+        F.max("_source_file").alias("source_file"),
+        F.sum("_copies").alias("rows"), F.sum("_valid").alias("valid_rows"),
+        F.sum(F.col("_copies") - 1).alias("repeated_rows"))
+    valid = annotated.filter("is_valid").drop("errors", "is_valid")
+    kept = new_versions(valid).groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_versions"))
+    out = per_upload.join(kept, "batch_id", "left").withColumn(
+        "new_versions", F.coalesce("new_versions", F.lit(0)).cast("long"))
+    return out.select(
+        "batch_id", "semester", "loaded_at", "source_file", "rows", "valid_rows",
+        (F.col("rows") - F.col("valid_rows")).alias("invalid_rows"),
+        pct_half_up(F.col("rows") - F.col("valid_rows"), F.col("rows"), 1).alias("invalid_pct"),
+        "repeated_rows", "new_versions",
+        (F.col("valid_rows") - F.col("new_versions")).alias("resent_rows"))

@@ -233,3 +233,25 @@ def null_profile(df: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in df.columns
     ])).alias("_c")).select("_c.*")
     return stacked.filter(F.col("null_count") > 0)
+
+
+def student_progress(silver: DataFrame) -> DataFrame:
+    """Per student across semesters: first and latest ten-point grade and the change.
+
+    Semesters are 'YYYY-1' or 'YYYY-2' and sort as text.  One aggregate per
+    student (partial, then final), so a student with many rows costs no
+    more than a small group.
+    """
+    first = F.min_by(F.struct("semester", "grade_10"), F.col("semester"))
+    last = F.max_by(F.struct("semester", "grade_10"), F.col("semester"))
+    grouped = silver.groupBy("student_id").agg(
+        F.count(F.lit(1)).alias("semesters"), first.alias("_first"), last.alias("_last"),
+        F.max("grade_10").alias("best_grade_10"),
+        mean_half_up(F.col("grade_10"), 2, 2).alias("mean_grade_10"),
+        F.count_if("is_improved").alias("semesters_improved"))
+    return grouped.select(
+        "student_id", "semesters",
+        F.col("_first.semester").alias("first_semester"), F.col("_last.semester").alias("last_semester"),
+        F.col("_first.grade_10").alias("first_grade_10"), F.col("_last.grade_10").alias("last_grade_10"),
+        round_half_up(F.col("_last.grade_10") - F.col("_first.grade_10"), 2).alias("grade_change"),
+        "best_grade_10", "mean_grade_10", "semesters_improved")

@@ -597,6 +597,30 @@ SELECT h.file_name, h.header, coalesce(c.n, 0)::BIGINT AS data_lines,
 FROM headers h LEFT JOIN counts c USING (file_name)"""
 
 
+
+UPLOAD_QUALITY = "WITH " + HISTORY_CTES + f""",
+per_upload AS (
+  SELECT batch_id, max(semester) AS semester, max(loaded_at) AS loaded_at,
+         max(source_file) AS source_file, count(*)::BIGINT AS rows,
+         count(*) FILTER (WHERE len(errors) = 0)::BIGINT AS valid_rows,
+         (count(*) - count(DISTINCT seq))::BIGINT AS repeated_rows
+  FROM annotated GROUP BY batch_id),
+kept AS (SELECT batch_id, count(*) AS n FROM history GROUP BY batch_id)
+SELECT p.batch_id, semester, loaded_at, source_file, rows, valid_rows, rows - valid_rows AS invalid_rows,
+       {_pct('rows - valid_rows', 'rows')} AS invalid_pct, repeated_rows,
+       coalesce(k.n, 0)::BIGINT AS new_versions, valid_rows - coalesce(k.n, 0) AS resent_rows
+FROM per_upload p LEFT JOIN kept k USING (batch_id)"""
+
+
+STUDENT_PROGRESS = SILVER + f"""
+SELECT student_id, count(*)::BIGINT AS semesters, min(semester) AS first_semester,
+       max(semester) AS last_semester, arg_min(grade_10, semester) AS first_grade_10,
+       arg_max(grade_10, semester) AS last_grade_10,
+       {_r('arg_max(grade_10, semester) - arg_min(grade_10, semester)', 2)} AS grade_change,
+       max(grade_10) AS best_grade_10, {_mean('grade_10', 2, 2)} AS mean_grade_10,
+       count(*) FILTER (WHERE is_improved)::BIGINT AS semesters_improved
+FROM silver GROUP BY student_id"""
+
 # Every reference query, by the name of the job it checks.
 ALL = {
     "validation_summary": VALIDATION_SUMMARY,
@@ -644,4 +668,6 @@ ALL = {
     "soft_delete_records": SOFT_DELETE_RECORDS,
     "search_students": SEARCH_STUDENTS,
     "csv_header_check": CSV_HEADER_CHECK,
+    "upload_quality": UPLOAD_QUALITY,
+    "student_progress": STUDENT_PROGRESS,
 }

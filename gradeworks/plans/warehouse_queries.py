@@ -115,6 +115,11 @@ def bronze_history_load_job(spark: SparkSession, base: str) -> DataFrame:
     return load_history(wh)
 
 
+def upload_quality_job(spark: SparkSession, base: str) -> DataFrame:
+    """Data quality per upload: invalid share, repeated deliveries and versions kept."""
+    return hist.upload_quality(marks(spark, base))
+
+
 def latest_per_key_job(spark: SparkSession, base: str) -> DataFrame:
     return hist.latest_per_key(history_rows(spark, base)).select("student_id", "semester", "seq")
 
@@ -206,6 +211,11 @@ def cohort_report_from_raw_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------- gold
 
+def student_progress_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each student's first and latest graded semester and how the grade moved."""
+    return marts.student_progress(current_rows(spark, base))
+
+
 def student_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return marts.student_summary(current_rows(spark, base), clock_column())
 
