@@ -17,16 +17,16 @@ def double_text(col: Column) -> Column:
     1e7 Java's own text of a double is already that form; from 1e-4 and
     up to 1e16 the same digits are printed without an exponent; zero keeps
     its sign; NaN, infinities and other magnitudes use Java's notation.
+    The expression stays small so that it compiles inside whole-stage code
+    even when several columns are printed together.
     """
     magnitude = F.abs(col)
     java = col.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(col.cast("decimal(38,18)").cast("string"), "0+$", ""),
-                             r"\.$", ".0")
-    return F.when(col.isNull(), F.lit(None).cast("string")) \
-        .when(F.isnan(col), F.lit("NaN")) \
-        .when((magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7)), java) \
-        .when((magnitude >= F.lit(1e-4)) & (magnitude < F.lit(1e16)), plain) \
-        .otherwise(java)
+    digits = F.regexp_replace(col.cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    java_form = ((magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7))) | (magnitude == 0) \
+        | (magnitude >= F.lit(1e16)) | (magnitude < F.lit(1e-4))
+    return F.when(F.isnan(col), F.lit("NaN")).when(java_form, java).otherwise(plain)
 
 
 def strip_whitespace(col: Column) -> Column:

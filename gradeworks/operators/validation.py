@@ -65,10 +65,24 @@ def error_list(rules: Sequence[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for msg, cond in rules]))
 
 
+def any_broken(rules: Sequence[tuple[str, Column]]) -> Column:
+    """True when at least one rule is broken (a plain boolean, cheap to filter on)."""
+    broken = F.lit(False)
+    for _, cond in rules:
+        broken = broken | cond
+    return broken
+
+
 def validate_marks(df: DataFrame) -> DataFrame:
-    """Add ``errors`` (ordered broken-rule texts) and ``is_valid``."""
-    return df.withColumn("errors", error_list(mark_rules())) \
-             .withColumn("is_valid", F.size("errors") == 0)
+    """Add ``errors`` (ordered broken-rule texts) and ``is_valid``.
+
+    Validity is a plain boolean over the rules, so filtering on it compiles
+    to straight-line code; the error list is built only for broken rows.
+    """
+    rules = mark_rules()
+    valid = ~any_broken(rules)
+    errors = F.when(valid, F.array().cast("array<string>")).otherwise(error_list(rules))
+    return df.withColumns({"errors": errors, "is_valid": valid})
 
 
 def split_valid(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -47,10 +47,17 @@ RUN_LOG_DDL = ("run_id string, run_mode string, pipeline_status string, "
 
 @dataclass
 class Warehouse:
-    """Where the warehouse tables live, and how they are read and written."""
+    """Where the warehouse tables live, and how they are read and written.
+
+    Partitioned writes first shuffle rows by the partition columns plus a
+    small hash salt, so each partition folder gets at most
+    ``files_per_partition`` files (no flood of tiny files) while a large
+    partition is still written by that many tasks.
+    """
 
     spark: SparkSession
     root: str
+    files_per_partition: int = 4
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -66,18 +73,19 @@ class Warehouse:
             raise FileNotFoundError(f"warehouse table {name!r} has not been written yet")
         return self.spark.read.parquet(self.path(name))
 
+    def _writer(self, df: DataFrame, mode: str, partition_by: Sequence[str]):
+        if not partition_by:
+            return df.write.mode(mode)
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(self.files_per_partition))
+        spread = df.repartition(*[F.col(c) for c in partition_by], salt)
+        return spread.write.mode(mode).partitionBy(*partition_by)
+
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Replace a table whole, schema included."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._writer(df, "overwrite", partition_by).parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._writer(df, "append", partition_by).parquet(self.path(name))
 
 
 # --------------------------------------------------------------------- stages
