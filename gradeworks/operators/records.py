@@ -5,9 +5,9 @@ the requests had been applied one at a time in ``seq`` order.  Instead of
 looping over requests, each operator derives the state every request sees
 from set-based scans and aggregates:
 
-* scores: whether a student holds a live row before a request is decided
-  by the latest earlier "setter" (a valid create makes it live, a delete
-  makes it dead), found with a bucketed keyed scan;
+* scores: each delete starts an epoch in which the student has no live row
+  until the epoch's first valid create; the latest earlier delete is found
+  with a bucketed keyed scan and each epoch's first create by an aggregate;
 * roster: presence and deletion are first-event aggregates per student;
   e-mail uniqueness couples students, so request decisions are iterated
   to a fixpoint.  Each decision depends only on earlier requests, so the
@@ -75,11 +75,20 @@ def _apply_folds(table: DataFrame, folds: DataFrame, fields: list[str],
 
 @dataclass
 class ScoreChanges:
-    """Result of a score batch: the next table and one outcome per request."""
+    """Result of a score batch: the next table and one outcome per request.
+
+    The judged batch is kept in memory (spilling to disk) while the results
+    are written; call ``release`` once they are.
+    """
 
     table: DataFrame
     outcomes: DataFrame
     created: DataFrame  # the inserted rows, with their request's seq and time
+    kept: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        for df in self.kept:
+            df.unpersist()
 
 
 def score_patch_checks(requests: DataFrame) -> DataFrame:
@@ -117,15 +126,23 @@ def apply_score_changes(records: DataFrame, requests: DataFrame) -> ScoreChanges
         .groupBy("student_id").agg(F.max("id").alias("_initial_live_id"))
     reqs = reqs.join(live, "student_id", "left")
 
+    # Every delete (applied or not) leaves the student without a live row,
+    # so the requests between two deletes form an epoch: the row is dead at
+    # the epoch's start (live only for the first epoch of a student who
+    # starts with a live row) and the epoch's first valid create revives it.
     keyed = reqs.filter(F.col("student_id").isNotNull())
-    unkeyed = reqs.filter(F.col("student_id").isNull())
-    setter = F.when((F.col("op") == "create") & F.col("is_valid"), F.lit(True)) \
-        .when(F.col("op") == "delete", F.lit(False))
-    keyed = last_before(keyed, ["student_id"], "seq", setter, "_prev_setter")
-    keyed = keyed.withColumn(
-        "_live_before", F.coalesce("_prev_setter", F.col("_initial_live_id").isNotNull()))
-    unkeyed = unkeyed.withColumns({"_prev_setter": F.lit(None).cast("boolean"),
-                                   "_live_before": F.lit(False)})
+    keyed = last_before(keyed, ["student_id"], "seq",
+                        F.when(F.col("op") == "delete", F.col("seq")), "_epoch")
+    keyed = keyed.withColumn("_epoch", F.coalesce("_epoch", F.lit(-1).cast("long")))
+    revivals = keyed.filter((F.col("op") == "create") & F.col("is_valid")) \
+        .groupBy("student_id", "_epoch").agg(F.min("seq").alias("_revived_at"))
+    keyed = keyed.join(revivals, ["student_id", "_epoch"], "left")
+    starts_live = (F.col("_epoch") < 0) & F.col("_initial_live_id").isNotNull()
+    revived = F.coalesce(F.col("_revived_at") < F.col("seq"), F.lit(False))
+    keyed = keyed.withColumn("_live_before", starts_live | revived)
+    unkeyed = reqs.filter(F.col("student_id").isNull()).withColumns({
+        "_epoch": F.lit(None).cast("long"), "_revived_at": F.lit(None).cast("long"),
+        "_live_before": F.lit(False)})
     judged = keyed.unionByName(unkeyed)
 
     op = F.col("op")
@@ -139,18 +156,17 @@ def apply_score_changes(records: DataFrame, requests: DataFrame) -> ScoreChanges
         .when(~F.col("_in_range"), F.lit("rejected_out_of_range"))
         .when(~F.col("_has_fields"), F.lit("unchanged"))
         .otherwise(F.lit("patched")))
-    judged = judged.withColumn("outcome", outcome)
+    # The judged batch feeds the inserts, the patches, the deletes and the
+    # outcomes; keep it rather than judge the batch four times.
+    judged = judged.withColumn("outcome", outcome).persist()
 
-    # Patches and deletes act on the row of the latest successful create
-    # before them, or on the row that was live from the start.
+    # Patches and deletes act on the row the epoch's create inserted, or on
+    # the row that was live from the start.
     base = _next_id_base(records)
-    keyed = judged.filter(F.col("student_id").isNotNull())
-    keyed = last_before(keyed, ["student_id"], "seq",
-                        F.when(F.col("outcome") == "created", F.col("seq")), "_creator_seq")
-    acting = keyed.withColumn(
+    acting = judged.filter(F.col("student_id").isNotNull()).withColumn(
         "_target_id",
-        F.when(F.col("_creator_seq").isNotNull(), F.col("_creator_seq") + F.lit(base))
-        .otherwise(F.col("_initial_live_id")))
+        F.when((F.col("_epoch") < 0) & F.col("_initial_live_id").isNotNull(), F.col("_initial_live_id"))
+        .otherwise(F.col("_revived_at") + F.lit(base)))
 
     inserted = judged.filter(F.col("outcome") == "created").select(
         "seq", "requested_at",
@@ -172,7 +188,7 @@ def apply_score_changes(records: DataFrame, requests: DataFrame) -> ScoreChanges
     table = service_scores(table).select(*SCORE_RECORD_COLUMNS, *SERVICE_COLUMNS)
 
     outcomes = judged.select("seq", "op", "student_id", "outcome", "errors")
-    return ScoreChanges(table, outcomes, inserted)
+    return ScoreChanges(table, outcomes, inserted, (judged,))
 
 
 def insert_scores(records: DataFrame, requests: DataFrame) -> ScoreChanges:
@@ -199,6 +215,9 @@ class RosterChanges:
     table: DataFrame
     outcomes: DataFrame
 
+    def release(self) -> None:
+        """Nothing is held in memory: the decisions are checkpointed."""
+
 
 _NEG_INF = -(1 << 62)
 _POS_INF = 1 << 62

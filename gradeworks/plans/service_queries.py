@@ -118,17 +118,20 @@ def validate_score_entries_job(spark: SparkSession, base: str) -> DataFrame:
         "midterm_marks", "final_marks", "lectures_attended", "labs_attended")
 
 
-def _persist(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> Warehouse:
+def _persist(spark: SparkSession, name: str, tables: dict[str, DataFrame], result=None) -> Warehouse:
+    """Write the tables to a fresh folder, then release what the result held in memory."""
     wh = Warehouse(spark, work_dir(spark, name))
     for table, df in tables.items():
         wh.replace(df, table)
+    if result is not None:
+        result.release()
     return wh
 
 
 def insert_scores_job(spark: SparkSession, base: str) -> DataFrame:
     result = rec.insert_scores(score_records(spark, base), score_requests(spark, base))
     wh = _persist(spark, "insert_scores", {"score_records": result.table,
-                                           "outcomes": result.outcomes})
+                                           "outcomes": result.outcomes}, result)
     return wh.read("outcomes").filter(F.col("op") == "create").select("seq", "student_id", "outcome")
 
 
@@ -136,14 +139,14 @@ def patch_scores_job(spark: SparkSession, base: str) -> DataFrame:
     result = rec.patch_scores(score_records(spark, base), score_requests(spark, base))
     wh = _persist(spark, "patch_scores", {"score_records": result.table,
                                           "rejected": result.outcomes.filter(
-                                              F.col("outcome").startswith("rejected"))})
+                                              F.col("outcome").startswith("rejected"))}, result)
     return wh.read("score_records").filter(rec.is_live(F.col("is_deleted")))
 
 
 def score_changes_apply_job(spark: SparkSession, base: str) -> DataFrame:
     result = rec.apply_score_changes(score_records(spark, base), score_requests(spark, base))
     wh = _persist(spark, "score_changes_apply", {"score_records": result.table,
-                                                 "outcomes": result.outcomes})
+                                                 "outcomes": result.outcomes}, result)
     return wh.read("score_records")
 
 
@@ -152,8 +155,10 @@ def score_submission_job(spark: SparkSession, base: str) -> DataFrame:
     result = rec.insert_scores(score_records(spark, base), score_requests(spark, base))
     wh = _persist(spark, "score_submission", {"score_records": result.table,
                                               "quarantine": result.outcomes.filter(
-                                                  F.col("outcome") == "failed")})
-    created = service_scores(result.created).select(
+                                                  F.col("outcome") == "failed"),
+                                              "created": result.created})
+    result.release()
+    created = service_scores(wh.read("created")).select(
         "seq", "requested_at", F.col("student_id").cast("string").alias("student_id"),
         F.lit(None).cast("string").alias("student_email"), "total_score", "grade", "pass_fail")
     outbox = render_score_posted(created, source="score_requests", source_id="seq",
@@ -188,17 +193,21 @@ def soft_delete_records_job(spark: SparkSession, base: str) -> DataFrame:
     """Score deletes and student deletes, each against its own table only."""
     scores = rec.delete_scores(score_records(spark, base), score_requests(spark, base))
     roster = rec.delete_students(students(spark, base), student_requests(spark, base))
-    _persist(spark, "soft_delete_records", {"score_records": scores.table,
-                                            "students": roster.table})
-    return scores.outcomes.select(F.lit("score_records").alias("table_name"), "seq", "student_id",
-                                  "outcome").unionByName(
+    outcomes = scores.outcomes.select(F.lit("score_records").alias("table_name"), "seq", "student_id",
+                                      "outcome").unionByName(
         roster.outcomes.select(F.lit("students").alias("table_name"), "seq", "student_id", "outcome"))
+    wh = _persist(spark, "soft_delete_records", {"score_records": scores.table,
+                                                 "students": roster.table, "outcomes": outcomes},
+                  scores)
+    return wh.read("outcomes")
 
 
 def load_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
     scores = rec.insert_scores(score_records(spark, base), score_requests(spark, base))
     roster = rec.register_students(students(spark, base), student_requests(spark, base))
-    return rec.load_outcomes(scores.outcomes, roster.outcomes)
+    wh = _persist(spark, "load_outcomes",
+                  {"outcomes": rec.load_outcomes(scores.outcomes, roster.outcomes)}, scores)
+    return wh.read("outcomes")
 
 
 def derive_roster_job(spark: SparkSession, base: str) -> DataFrame:

@@ -128,8 +128,12 @@ def load_history(wh: Warehouse) -> DataFrame:
     if wh.exists("bronze"):
         semesters = [r[0] for r in staged.select("semester").distinct().collect()]
         current = wh.read("bronze").filter(F.col("semester").isin(semesters))
-    new_rows = hist.new_versions(staged, current).select(*hist.HISTORY_COLUMNS)
+    # The fingerprinted batch is read three times (rows, upload order, first
+    # upload per version); hash it once.
+    hashed = hist.fingerprint_rows(staged).persist()
+    new_rows = hist.new_versions(hashed, current).select(*hist.HISTORY_COLUMNS)
     wh.append(new_rows, "bronze", partition_by=["semester", "bronze_loaded_date"])
+    hashed.unpersist()
     return wh.read("bronze").select(*hist.HISTORY_COLUMNS)
 
 
