@@ -41,6 +41,27 @@ def fingerprint_rows(df: DataFrame) -> DataFrame:
     return df.withColumns({"business_key": key, "record_hash": content})
 
 
+def stamp_ingestion(df: DataFrame, clock, stage: str = "staging") -> DataFrame:
+    """Lineage columns of an ingested row: when, from which file, for which semester, at which stage."""
+    return df.withColumns({
+        "_ingestion_ts": F.lit(clock).cast("timestamp"),
+        "_source_file": F.col("source_file"),
+        "_semester": F.col("semester"),
+        "_pipeline_stage": F.lit(stage),
+    })
+
+
+def upsert_current(current: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Replace the rows of ``current`` whose key the batch holds and add the rest.
+
+    Keys absent from the batch keep their rows: nothing is deleted.  The
+    batch must hold one row per key.
+    """
+    keys = keys or KEY_COLUMNS
+    kept = current.join(batch.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(batch.select(*current.columns))
+
+
 def stamp_batch(df: DataFrame) -> DataFrame:
     """Load columns of the history: time, UTC date and batch id of the upload."""
     return df.withColumns({
