@@ -12,7 +12,8 @@ from set-based scans and aggregates:
   e-mail uniqueness couples students, so request decisions are iterated
   to a fixpoint.  Each decision depends only on earlier requests, so the
   iteration converges to the sequential result in as many rounds as the
-  longest chain of dependent e-mail conflicts.
+  longest chain of dependent e-mail conflicts.  Each round's decisions
+  are written to the shared folder, which cuts the lineage.
 
 Rejected requests keep an outcome that says why.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.functions.text import strip_whitespace
+from gradeworks.session import materialize
 from gradeworks.operators.grading import SERVICE_COLUMNS, service_scores
 from gradeworks.operators.ordered import last_before, next_after
 from gradeworks.operators.validation import (
@@ -216,15 +218,19 @@ class RosterChanges:
     outcomes: DataFrame
 
     def release(self) -> None:
-        """Nothing is held in memory: the decisions are checkpointed."""
+        """Nothing is held in memory: the decisions are written to the shared folder."""
 
 
 _NEG_INF = -(1 << 62)
 _POS_INF = 1 << 62
 
 
-def _roster_round(reqs: DataFrame, initial: DataFrame, applied: DataFrame) -> DataFrame:
-    """Decide every request given the applied flags of the previous round."""
+def _roster_round(reqs: DataFrame, holders: DataFrame, applied: DataFrame) -> DataFrame:
+    """Decide every request given the applied flags of the previous round.
+
+    ``holders`` are the (student_id, email) pairs of the initial roster
+    whose e-mail some request claims.
+    """
     flags = reqs.join(applied, "seq")
     creates = flags.filter((F.col("op") == "create") & F.col("_applied"))
     deletes = flags.filter((F.col("op") == "delete") & F.col("_applied"))
@@ -238,13 +244,17 @@ def _roster_round(reqs: DataFrame, initial: DataFrame, applied: DataFrame) -> Da
 
     # Who holds which e-mail when: initial e-mails hold from the start; an
     # applied create or patch with an e-mail holds from its seq.  Each holds
-    # until the next applied e-mail change of the same student.
-    setters = initial.filter(F.col("email").isNotNull()).select(
-        "student_id", "email", F.lit(_NEG_INF).cast("long").alias("_from")).unionByName(
-        flags.filter(F.col("_applied") & F.col("email").isNotNull()
-                     & F.col("op").isin("create", "patch"))
-        .select("student_id", "email", F.col("seq").alias("_from")))
-    spans = next_after(setters, ["student_id"], "_from", F.col("_from"), "_until") \
+    # until the next applied e-mail change of the same student.  Only
+    # requests and the initial holders of requested e-mails take part, so a
+    # round costs work in proportion to the batch, not to the roster.
+    changes = flags.filter(F.col("_applied") & F.col("email").isNotNull()
+                           & F.col("op").isin("create", "patch")) \
+        .select("student_id", "email", F.col("seq").alias("_from"))
+    change_spans = next_after(changes, ["student_id"], "_from", F.col("_from"), "_until")
+    first_change = changes.groupBy("student_id").agg(F.min("_from").alias("_until"))
+    initial_spans = holders.join(first_change, "student_id", "left") \
+        .withColumn("_from", F.lit(_NEG_INF).cast("long"))
+    spans = change_spans.unionByName(initial_spans.select(*change_spans.columns)) \
         .withColumn("_until", F.coalesce("_until", F.lit(_POS_INF).cast("long")))
     claims = state.filter(F.col("email").isNotNull() & F.col("op").isin("create", "patch")) \
         .select("seq", F.col("student_id").alias("_claimant"), "email")
@@ -297,20 +307,25 @@ def apply_roster_changes(students: DataFrame, requests: DataFrame,
         "_failed": blank_after_trim(F.col("name")),
         "_has_fields": has_fields,
     })
-    reqs = reqs.checkpoint()
+    reqs = materialize(reqs, "roster_requests")
+    claimed = reqs.filter(F.col("email").isNotNull() & F.col("op").isin("create", "patch")) \
+        .select("email").distinct()
+    holders = materialize(initial.filter(F.col("email").isNotNull())
+                          .join(claimed, "email", "left_semi").select("student_id", "email"),
+                          "roster_email_holders")
 
     # Start from the optimistic guess that every plausible request applies.
     applied = reqs.select("seq", (
         F.when(F.col("op") == "create", ~F.col("_failed") & ~F.col("_present0"))
         .when(F.col("op") == "patch", F.col("_has_fields"))
-        .otherwise(F.lit(True))).alias("_applied")).checkpoint()
+        .otherwise(F.lit(True))).alias("_applied"))
     decided = None
     for _ in range(max_rounds):
-        decided = _roster_round(reqs, initial, applied).checkpoint()
+        decided = materialize(_roster_round(reqs, holders, applied), "roster_decisions")
         nxt = decided.select("seq", F.col("outcome").isin(*_APPLIED).alias("_applied"))
         changed = nxt.join(applied.withColumnRenamed("_applied", "_before"), "seq") \
             .filter(F.col("_applied") != F.col("_before")).limit(1).count()
-        applied = nxt.checkpoint()
+        applied = nxt
         if changed == 0:
             break
     else:
