@@ -13,7 +13,7 @@ from gradeworks.operators import notifications as notes
 from gradeworks.operators import reports
 from gradeworks.plans.warehouse import Warehouse
 from gradeworks.plans.warehouse_queries import clock_column
-from gradeworks.session import work_dir
+from gradeworks.session import materialize, work_dir
 from gradeworks.sources.tables import read_table
 
 
@@ -89,8 +89,9 @@ def append_to_outbox(wh: Warehouse, rendered: DataFrame, table: str) -> int:
     """
     origin = ["source", "source_id", "position"]
     current = wh.read(table)
-    fresh = rendered.join(current.filter(F.col("source").isNotNull()).select(*origin).distinct(),
-                          origin, "left_anti").checkpoint()
+    fresh = materialize(rendered.join(current.filter(F.col("source").isNotNull())
+                                      .select(*origin).distinct(), origin, "left_anti"),
+                        "outbox_candidates")
     added = fresh.count()
     if added:
         base = current.agg(F.max("id")).first()[0] or 0

@@ -36,7 +36,7 @@ from gradeworks.plans.warehouse import (
     summary_row,
 )
 from gradeworks.plans.warehouse import run_pipeline
-from gradeworks.session import work_dir
+from gradeworks.session import materialize, work_dir
 from gradeworks.sources import csv_lines
 from gradeworks.sources.tables import MARK_SOURCE_COLUMNS, read_table
 
@@ -297,6 +297,7 @@ def at_risk_model_job(spark: SparkSession, base: str) -> DataFrame:
     """Train the early-warning model on the current rows and score every row."""
     from gradeworks.operators.model import score_at_risk, train_at_risk
 
-    features = marts.ml_features(current_rows(spark, base), clock_column()).checkpoint()
+    features = materialize(marts.ml_features(current_rows(spark, base), clock_column()),
+                           "at_risk_features")
     trained = train_at_risk(features)
     return score_at_risk(trained, features)
