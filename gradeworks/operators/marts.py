@@ -255,3 +255,23 @@ def student_progress(silver: DataFrame) -> DataFrame:
         F.col("_first.grade_10").alias("first_grade_10"), F.col("_last.grade_10").alias("last_grade_10"),
         round_half_up(F.col("_last.grade_10") - F.col("_first.grade_10"), 2).alias("grade_change"),
         "best_grade_10", "mean_grade_10", "semesters_improved")
+
+
+def semester_comparison(silver: DataFrame) -> DataFrame:
+    """Per semester: head count, mean grade, fail rate, and their change from the previous semester.
+
+    The per-semester table has one row per semester, so ordering it in one
+    window is cheap whatever the size of the graded table.
+    """
+    n = F.count(F.lit(1))
+    per = silver.groupBy("semester").agg(
+        n.alias("students"),
+        mean_half_up(F.col("grade_10"), 2, 2).alias("mean_grade_10"),
+        pct_half_up(F.count_if(F.col("letter_grade") == "F"), n, 1).alias("fail_pct"))
+    order = Window.orderBy("semester")
+    return per.select(
+        "semester", "students", "mean_grade_10", "fail_pct",
+        F.lag("semester").over(order).alias("previous_semester"),
+        round_half_up(F.col("mean_grade_10") - F.lag("mean_grade_10").over(order), 2)
+        .alias("mean_grade_change"),
+        round_half_up(F.col("fail_pct") - F.lag("fail_pct").over(order), 1).alias("fail_pct_change"))

@@ -621,6 +621,17 @@ SELECT student_id, count(*)::BIGINT AS semesters, min(semester) AS first_semeste
        count(*) FILTER (WHERE is_improved)::BIGINT AS semesters_improved
 FROM silver GROUP BY student_id"""
 
+
+SEMESTER_COMPARISON = SILVER + f""",
+per AS (SELECT semester, count(*)::BIGINT AS students, {_mean('grade_10', 2, 2)} AS mean_grade_10,
+               {_pct("count(*) FILTER (WHERE letter_grade = 'F')", 'count(*)')} AS fail_pct
+        FROM silver GROUP BY semester)
+SELECT semester, students, mean_grade_10, fail_pct,
+       lag(semester) OVER (ORDER BY semester) AS previous_semester,
+       {_r('mean_grade_10 - lag(mean_grade_10) OVER (ORDER BY semester)', 2)} AS mean_grade_change,
+       {_r('fail_pct - lag(fail_pct) OVER (ORDER BY semester)', 1)} AS fail_pct_change
+FROM per"""
+
 # Every reference query, by the name of the job it checks.
 ALL = {
     "validation_summary": VALIDATION_SUMMARY,
@@ -670,4 +681,5 @@ ALL = {
     "csv_header_check": CSV_HEADER_CHECK,
     "upload_quality": UPLOAD_QUALITY,
     "student_progress": STUDENT_PROGRESS,
+    "semester_comparison": SEMESTER_COMPARISON,
 }

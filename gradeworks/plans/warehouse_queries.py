@@ -216,6 +216,11 @@ def student_progress_job(spark: SparkSession, base: str) -> DataFrame:
     return marts.student_progress(current_rows(spark, base))
 
 
+def semester_comparison_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each semester's mean grade and fail rate against the semester before."""
+    return marts.semester_comparison(current_rows(spark, base))
+
+
 def student_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return marts.student_summary(current_rows(spark, base), clock_column())
 
