@@ -416,7 +416,7 @@ PAGINATE_SCORES = """
 WITH live AS (SELECT id, student_id FROM score_records WHERE is_deleted = false),
 t AS (SELECT count(*)::BIGINT AS total_count FROM live)
 SELECT id, student_id, total_count, (row_number() OVER (ORDER BY id))::INT AS page_position
-FROM (SELECT * FROM live ORDER BY id LIMIT 20 OFFSET 20), t"""
+FROM (SELECT * FROM live ORDER BY id LIMIT 20 OFFSET 0), t"""
 
 DERIVE_ROSTER = """
 WITH firsts AS (SELECT * FROM mark_rows WHERE student_id IS NOT NULL
@@ -582,9 +582,15 @@ SELECT 'students', td.seq, td.student_id, CASE WHEN f.seq IS NOT NULL THEN 'dele
 FROM td LEFT JOIN first_td f ON f.seq = td.seq"""
 
 SEARCH_STUDENTS = """
+SELECT id, student_id, name, gender, email FROM students WHERE is_deleted = false"""
+
+SEARCH_STUDENTS_MALE_AN = """
 SELECT id, student_id, name, gender, email FROM students
 WHERE is_deleted = false AND gender ILIKE '%male%' AND name ILIKE '%an%'"""
 
+FILTER_SCORES = "WITH " + _SERVICE + """
+SELECT id, student_id, name, gender, total_score, grade, pass_fail FROM live"""
+
 CSV_HEADER_CHECK = r"""
 WITH lines AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS text FROM mark_lines),
 headers AS (SELECT file_name, string_split(regexp_replace(text, '^\x{FEFF}', ''), ',') AS header
@@ -678,6 +684,7 @@ ALL = {
     "validate_score_entries": VALIDATE_SCORE_ENTRIES,
     "soft_delete_records": SOFT_DELETE_RECORDS,
     "search_students": SEARCH_STUDENTS,
+    "filter_scores": FILTER_SCORES,
     "csv_header_check": CSV_HEADER_CHECK,
     "upload_quality": UPLOAD_QUALITY,
     "student_progress": STUDENT_PROGRESS,

@@ -84,18 +84,21 @@ def student_reports_job(spark: SparkSession, base: str) -> DataFrame:
     return reports.student_reports(live(spark, base))
 
 
-def filter_scores_job(spark: SparkSession, base: str) -> DataFrame:
-    """Example filter: passing scores of any gender spelled like 'female'."""
-    return reports.filter_scores(live(spark, base), pass_fail="pass", gender="female")
+def filter_scores_job(spark: SparkSession, base: str, pass_fail: str | None = None,
+                      grade: str | None = None, gender: str | None = None) -> DataFrame:
+    """Live scores matching the given criteria (none given: every live score)."""
+    return reports.filter_scores(live(spark, base), pass_fail=pass_fail, grade=grade, gender=gender)
 
 
-def search_students_job(spark: SparkSession, base: str) -> DataFrame:
-    """Example search: gender containing 'male' (so 'Female' too) and 'an' in the name."""
-    return reports.search_students(students(spark, base), gender="male", search="an")
+def search_students_job(spark: SparkSession, base: str, gender: str | None = None,
+                        search: str | None = None) -> DataFrame:
+    """Live roster rows matching the given texts (none given: every live row)."""
+    return reports.search_students(students(spark, base), gender=gender, search=search)
 
 
-def paginate_scores_job(spark: SparkSession, base: str) -> DataFrame:
-    return reports.paginate(live(spark, base), page=2, page_size=20)
+def paginate_scores_job(spark: SparkSession, base: str, page: int = 1,
+                        page_size: int = 20) -> DataFrame:
+    return reports.paginate(live(spark, base), page=page, page_size=page_size)
 
 
 def lookup_live_scores_job(spark: SparkSession, base: str) -> DataFrame:

@@ -64,14 +64,28 @@ def test_verdicts_and_reports(spark, sf001):
         assert nested[i].attendance.attendance_rate == r["attendance_rate"]
 
 
+def test_search_matches_reference_sql_with_parameters(spark, sf001):
+    from gradeworks.plans import reference_sql
+    from tests.compare import duck, rows_of_duck, rows_of_spark
+    df = S.search_students_job(spark, sf001, gender="male", search="an")
+    assert rows_of_spark(df, df.columns) == rows_of_duck(duck(sf001), reference_sql.SEARCH_STUDENTS_MALE_AN,
+                                                         df.columns)
+
+
+def test_second_page(spark, sf001):
+    page = [r.id for r in S.paginate_scores_job(spark, sf001, page=2, page_size=20).collect()]
+    live = sorted(r["id"] for r in _live_rows(spark, sf001))
+    assert sorted(page) == live[20:40]
+
+
 def test_filters_and_search(spark, sf001):
     live = _live_rows(spark, sf001)
-    got = {r.id for r in S.filter_scores_job(spark, sf001).collect()}
+    got = {r.id for r in S.filter_scores_job(spark, sf001, pass_fail="pass", gender="female").collect()}
     want = {r["id"] for r in live if r["pass_fail"] == "PASS" and r["gender"] is not None
             and r["gender"].lower() == "female"}
     assert got == want
     students = [r.asDict() for r in spark.read.parquet(f"{sf001}/students.parquet").collect()]
-    found = {r.id for r in S.search_students_job(spark, sf001).collect()}
+    found = {r.id for r in S.search_students_job(spark, sf001, gender="male", search="an").collect()}
     assert found == {r["id"] for r in students if r["is_deleted"] is False and r["gender"] is not None
                      and "male" in r["gender"].lower() and r["name"] is not None
                      and "an" in r["name"].lower()}
