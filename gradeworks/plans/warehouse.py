@@ -4,7 +4,7 @@ Each stage reads the tables the previous stage wrote, so any stage can be
 rerun on its own.  Tables live under one root folder:
 
 * ``staging`` and ``quarantine``: the valid and invalid rows of the last
-  ingest, replaced each run;
+  ingest, replaced each run, with ``validation_summary`` beside them;
 * ``bronze``: the append-only version history, partitioned by semester and
   load date;
 * ``silver``: the current graded row per student and semester, partitioned
@@ -102,7 +102,9 @@ def ingest(wh: Warehouse, marks: DataFrame, uploads: Sequence[str] | None = None
     wh.replace(valid, "staging")
     wh.replace(invalid, "quarantine")
     # Counting the written tables reads only Parquet footers.
-    return summary_row(wh.spark, wh.read("staging").count(), wh.read("quarantine").count())
+    summary = summary_row(wh.spark, wh.read("staging").count(), wh.read("quarantine").count())
+    wh.replace(summary, "validation_summary")
+    return summary
 
 
 def summary_row(spark: SparkSession, valid: int, invalid: int) -> DataFrame:

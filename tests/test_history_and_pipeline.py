@@ -128,3 +128,13 @@ def test_stamp_ingestion_adds_lineage(spark):
                                dt.datetime(2026, 2, 3)).first()
     assert (row._semester, row._source_file, row._pipeline_stage) == ("2024-1", "/landing/u1.csv", "staging")
     assert row._ingestion_ts == dt.datetime(2026, 2, 3)
+
+
+def test_ingest_writes_summary_beside_staging(spark, uploads):
+    from gradeworks.plans.warehouse import ingest
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
+    ingest(wh, uploads, uploads=["u1", "u2"])
+    row = wh.read("validation_summary").first()
+    assert (row.total, row.valid, row.invalid, row.pass_rate) == (4, 3, 1, 75.0)
+    assert sorted(r.seq for r in wh.read("staging").collect()) == [1, 2, 3]
+    assert [r.errors for r in wh.read("quarantine").collect()] == [["invalid quiz1_marks"]]
