@@ -96,6 +96,13 @@ def render_risk_alerts(events: DataFrame) -> DataFrame:
         F.lit("at_risk_alert"), title, body, F.col("ts")))
 
 
+def rejected_risk_items(events: DataFrame) -> DataFrame:
+    """Quarantine: list elements without a student id, with their event and position."""
+    items = events.select("event_id", "ts", F.posexplode("students").alias("position", "student"))
+    return items.filter(F.col("student.student_id").isNull()) \
+        .withColumn("reason", F.lit("missing student_id"))
+
+
 def alerts_sent_per_event(events: DataFrame) -> DataFrame:
     """Alerts rendered per at-risk event (0 for empty lists)."""
     listed = F.filter(F.coalesce(F.col("students"), F.array()), lambda s: s["student_id"].isNotNull())

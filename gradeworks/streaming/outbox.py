@@ -73,5 +73,5 @@ def _rejected_messages(requests: DataFrame) -> DataFrame:
 
 
 SCORE_EVENTS = OutboxStream("score_events", notes.render_score_posted, notes.rejected_score_events)
-RISK_EVENTS = OutboxStream("risk_events", notes.render_risk_alerts)
+RISK_EVENTS = OutboxStream("risk_events", notes.render_risk_alerts, notes.rejected_risk_items)
 MESSAGE_REQUESTS = OutboxStream("message_requests", notes.fan_out, _rejected_messages)

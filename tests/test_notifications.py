@@ -116,3 +116,22 @@ def test_json_pages_round_trip(spark, sf001):
         totals = json_pages.page_totals(spark, path)
         total = live.count()
         assert totals.filter((F.col("total") != total) | (F.col("items") > size)).count() == 0
+
+
+def test_json_pages_tolerate_missing_and_mistyped_fields(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up page: the first item lacks most fields, the second has a text grade point.
+    with open(f"{folder}/page.json", "w") as out:
+        out.write('{"total": 2, "items": [{"id": 1, "student_id": 7}, '
+                  '{"id": 2, "student_id": 8, "grade_point": "high", "grade": "A"}]}\n')
+    rows = {r.id: r for r in json_pages.read_scores_json(spark, folder).collect()}
+    assert rows[1].student_id == 7 and rows[1].total_score is None
+    assert rows[2].grade == "A" and rows[2].grade_point is None
+
+
+def test_risk_items_without_id_are_quarantined(spark):
+    schema = ("event_id bigint, ts timestamp, "
+              "students array<struct<student_id:string,total_score:double,risk_level:string>>")
+    events = spark.createDataFrame([(1, T, [("7", 31.0, "HIGH"), (None, 1.0, "LOW")]), (2, T, [])], schema)
+    rejected = notes.rejected_risk_items(events).collect()
+    assert [(r.event_id, r.position, r.reason) for r in rejected] == [(1, 1, "missing student_id")]
