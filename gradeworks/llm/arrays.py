@@ -121,10 +121,10 @@ def covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change[:size]) > 0
 
 
-def pack(*arrays: np.ndarray) -> bytes:
+def pack(*arrays: np.ndarray, level: int = 1) -> bytes:
     """Arrays as one compressed byte string."""
     sizes = np.array([len(arrays), *(a.nbytes for a in arrays)], np.int64)
-    return zstandard.compress(b"".join([sizes.tobytes(), *(np.ascontiguousarray(a).tobytes() for a in arrays)]), 1)
+    return zstandard.compress(b"".join([sizes.tobytes(), *(np.ascontiguousarray(a).tobytes() for a in arrays)]), level)
 
 
 def unpack(blob: bytes, *types: type) -> list[np.ndarray]:
@@ -171,7 +171,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"),
-                       F.xxhash64(text).alias("version"), text.alias("text"))
+                       F.hash(text).alias("version"), text.alias("text"))
 
 
 def text_size(docs: DataFrame) -> int:

@@ -22,8 +22,9 @@ from gradeworks.llm.arrays import binary_array, covered, keyed, pack, sliced, sp
 SLICE_BYTES = 8 << 20
 BUCKET_BYTES = 6 << 20
 PACKED = "bucket long, runs binary"
-FOUND = "doc_id long, version long, start long, windows long"
-RUN_TYPES = (np.uint64, np.int64, np.int64, np.int64, np.int64, np.int64, np.uint8)
+FOUND = "doc_id long, version int, start long, windows long"
+PACK_LEVEL = 6
+RUN_TYPES = (np.uint32, np.int64, np.int32, np.int64, np.int64, np.int64, np.uint8)
 
 
 class Units(NamedTuple):
@@ -75,25 +76,26 @@ def _pack_runs(table: pa.Table, cut: Callable[[np.ndarray, np.ndarray], Units],
 
     # Runs that repeat within the slice travel once, with the first place they have.
     order = np.lexsort((begin, version, doc))
+    doc, version, begin, count, minimiser, lo, hi = (
+        x[order] for x in (doc, version, begin, counts, minimisers, lo, hi))
     raw = units.data.tobytes()
-    strings = [raw[a:b] for a, b in zip(lo[order].tolist(), hi[order].tolist(), strict=True)]
+    strings = [raw[a:b] for a, b in zip(lo.tolist(), hi.tolist(), strict=True)]
     known = pa.array(strings, pa.large_binary()).dictionary_encode().indices.to_numpy()
     _, at, which = np.unique(known, return_index=True, return_inverse=True)
-    same = np.stack([doc, version, begin])[:, order]
-    later = (same != same[:, at[which]]).any(axis=0)
-    settled = later if first_stays else np.isin(which, which[later])
+    first = at[which]
+    later = (doc != doc[first]) | (version != version[first]) | (begin != begin[first])
+    settled = np.flatnonzero(later if first_stays else np.isin(which, which[later]))
 
-    rows = [(-1 - int(same[0][0] % 4096), pack(minimisers[:0], *same[:, settled], counts[order][settled],
-                                               np.zeros(0, np.int64), np.zeros(0, np.uint8)))] if settled.any() else []
-    bucket = minimisers[order][at] % np.uint64(buckets)
+    def packed(i: np.ndarray, data: bytes) -> bytes:
+        size = (hi - lo)[i] if data else i[:0]
+        return pack(minimiser[i].astype(np.uint32), doc[i], version[i], begin[i], count[i], size,
+                    np.frombuffer(data, np.uint8), level=PACK_LEVEL)
+
+    rows = [(-1 - int(doc[0] % 4096), packed(settled, b""))] if len(settled) else []
+    bucket = minimiser[at] % np.uint64(buckets)
     at = at[np.argsort(bucket, kind="stable")]
-    bucket = np.sort(bucket)
-    cuts = np.flatnonzero(np.diff(bucket, prepend=bucket[0] + np.uint64(1)))
-    for a, b in zip(cuts, np.append(cuts[1:], len(at)), strict=True):
-        i = at[a:b]
-        rows.append((int(bucket[a]), pack(minimisers[order[i]], *same[:, i], counts[order[i]],
-                                          (hi - lo)[order[i]],
-                                          np.frombuffer(b"".join([strings[j] for j in i]), np.uint8))))
+    for own in np.split(at, np.flatnonzero(np.diff(np.sort(bucket))) + 1):
+        rows.append((int(minimiser[own[0]] % np.uint64(buckets)), packed(own, b"".join([strings[i] for i in own]))))
     return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
                                        pa.array([r[1] for r in rows], pa.binary())], ["bucket", "runs"])
 

@@ -13,7 +13,7 @@ from gradeworks.llm.arrays import hashes, rolled, sliced, spans, text_bytes, wor
 from gradeworks.llm.repeats import (SLICE_BYTES, Units, covered_units, repeated_windows, window_order,
                                     with_repeats)
 
-GRAM = 5
+GRAM = 3
 TABLE = word_table(lower=False)
 
 
