@@ -110,7 +110,7 @@ def _match_runs(table: pa.Table, repeated: Callable[..., np.ndarray], every: boo
     place = np.stack([doc, version, start])[:, keep]
     keep = keep[np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))[: len(keep)]]
     runs = binary_array(data, np.append(0, np.cumsum(length))).take(pa.array(keep))
-    doc, version, start, count = (x[keep] for x in (doc, version, start, count))
+    doc, version, start, count, minimiser = (x[keep] for x in (doc, version, start, count, minimiser))
 
     # Runs with the same bytes repeat as a whole; only one of each goes on to single windows.
     known = runs.dictionary_encode().indices.to_numpy()
@@ -119,6 +119,8 @@ def _match_runs(table: pa.Table, repeated: Callable[..., np.ndarray], every: boo
     if every:
         whole |= uses[group] > 1
     first = np.sort(first)
+    _, which, uses = np.unique(minimiser[first], return_inverse=True, return_counts=True)
+    first = first[uses[which] > 1]
     owner = np.repeat(first, count[first])
     hit = repeated(*_content(runs.take(pa.array(first))), count[first]) & ~whole[owner]
     offset = spans(np.zeros(len(first), np.int64), count[first])
