@@ -162,16 +162,19 @@ def sliced(batches: Iterator[pa.RecordBatch], size: int, column: str = "text") -
         yield pa.Table.from_batches(held)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
+def keyed(docs: DataFrame, rest: bool = False) -> DataFrame:
     """The columns ``doc_id``, ``version`` and ``text`` that name and hold a document.
 
+    With ``rest`` a struct of that name has all columns but the text.
+
     Rows with one doc_id and different texts are different documents, told
     apart by a hash of the text; a row repeated as a whole is the same
     document.  A missing doc_id counts as the smallest.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"),
-                       F.hash(text).alias("version"), text.alias("text"))
+                       F.hash(text).alias("version"), text.alias("text"),
+                       *([F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest")] if rest else []))
 
 
 def text_size(docs: DataFrame) -> int:

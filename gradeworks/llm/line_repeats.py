@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from gradeworks.llm.arrays import covered, keyed
 from gradeworks.llm.repeats import with_repeats
@@ -35,15 +36,17 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
     Earlier means a smaller doc_id, or the same document and an earlier line.
     Overlapping windows merge, so a repeated block goes as a whole and its
-    first occurrence stays.  Blank lines take no part and stay.  Returns
-    ``doc_id``, ``n_lines``, ``n_removed`` (lines that are not blank) and
-    ``kept``, the text left, for each row.
+    first occurrence stays.  Blank lines take no part and stay.  Returns all
+    columns of ``docs`` with the text that is left, ``n_lines`` and
+    ``n_removed`` (both without blank lines) for each row.
 
-    A missing text stays missing; one with fewer than ``width`` lines loses
+    A missing text becomes empty; one with fewer than ``width`` lines loses
     nothing.  Rows with one doc_id and different texts are different
     documents; a row repeated as a whole is the same document and gets the
-    same answer.  Other columns of ``docs`` are ignored.
+    same answer.  Columns named n_lines or n_removed are replaced.
     """
+    docs = docs.drop("n_lines", "n_removed")
+
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -58,13 +61,14 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
                 rows.append((len(full), len(lost),
                              "\n".join(x for i, x in enumerate(lines) if i not in lost) if lost else text))
             counts, removed, kept = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(counts, pa.int64()),
                                               pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                             ["doc_id", "n_lines", "n_removed", "kept"])
+                                             ["rest", "n_lines", "n_removed", "text"])
 
-    cleaned = with_repeats(docs, repeated_line_windows(docs, width)).mapInArrow(
-        drop, "doc_id long, n_lines long, n_removed long, kept string")
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(-2**63)))
+    joined = with_repeats(docs, repeated_line_windows(docs, width), rest=True)
+    schema = StructType([joined.schema["rest"]]).add("n_lines", LongType()).add("n_removed", LongType())
+    cleaned = joined.mapInArrow(drop, schema.add("text", StringType()))
+    return cleaned.select("rest.*", "text", "n_lines", "n_removed").select(*docs.columns, "n_lines", "n_removed")
 
 
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:

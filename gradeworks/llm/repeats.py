@@ -179,10 +179,10 @@ def repeated_windows(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], Un
     return packed.groupBy("bucket").applyInArrow(lambda table: _match_runs(table, repeated, every), FOUND)
 
 
-def with_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
+def with_repeats(docs: DataFrame, found: DataFrame, rest: bool = False) -> DataFrame:
     """Each document with its runs of repeated windows in ``runs`` (null: none)."""
     runs = found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    return keyed(docs).join(runs, ["doc_id", "version"], "left")
+    return keyed(docs, rest).join(runs, ["doc_id", "version"], "left")
 
 
 def covered_units(runs: pa.ChunkedArray, first: np.ndarray, width: int) -> np.ndarray:

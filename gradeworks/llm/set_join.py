@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from gradeworks.llm.arrays import (hashes, keyed, mixed, pack, rolled, sliced, spans, text_bytes, text_size,
                                    unpack, unpack_all, word_table, words_of)
@@ -31,6 +32,8 @@ SLICE_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
 SKETCH_BITS = 21
 SEGMENTS = 64
+PAIRS_PER_BUCKET = 1000
+SMALL_PAIRS = 100_000  # up to here the list of texts to compare is sent to all tasks, at most 8 MB
 TABLE = word_table(lower=True)
 LISTS = "list long, size int, id long, n int, at int, pivot long, pivot_n int, pivot_at int"
 
@@ -127,7 +130,7 @@ def _index(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> Dat
 
     def gather(table: pa.Table) -> pa.Table:
         token, ids, n, at = unpack_all(table.column("places").to_pylist(), *kinds)
-        order = np.lexsort((ids, n, token))
+        order = np.lexsort((ids, n, at, token))
         token, ids, n, at = (x[order] for x in (token, ids, n, at))
         new = np.append(True, (token[1:] != token[:-1]) | (ids[1:] != ids[:-1]))
         token, ids, n, at = (x[new] for x in (token, ids, n, at))
@@ -135,8 +138,8 @@ def _index(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> Dat
         size = np.diff(np.append(head, len(token)))
         long = np.repeat(size > 1, size)
         which = np.repeat(np.arange(len(head)), size)[long]
-        # The middle one by size is the pivot: it can be like most of the others.
-        pivot = (head + size // 2)[which]
+        # The set with the fewest rarer shingles is the pivot: it has the least of its own and is most central.
+        pivot = head[which]
         return pa.table({"list": table.column("bucket")[0].as_py() << 32 | which, "size": size[which].astype(np.int32),
                          "id": ids[long], "n": n[long], "at": at[long],
                          "pivot": ids[pivot], "pivot_n": n[pivot], "pivot_at": at[pivot]})
@@ -155,22 +158,38 @@ def _may_be_alike(n: Column, at: Column, m: Column, to: Column, percent: int) ->
 
 
 def _compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """The overlap of each pair (a, b) of set ids."""
+    """``pairs`` (a, b) of set ids with the overlap of their sets.
+
+    Pairs with one first set meet in one bucket, or in several if they are
+    many, and each text goes once to each bucket that needs it.
+    """
+    number = pairs.count()
+    buckets = max(1, number // PAIRS_PER_BUCKET)
+    crowd = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_BUCKET).alias("parts"))
+    dealt = pairs.join(crowd, "a").withColumn("bucket", F.pmod(
+        F.xxhash64("a", F.pmod(F.xxhash64("b"), "parts")), F.lit(buckets)))
     one = sets.groupBy("id").agg(F.min(F.struct("doc_id", "version")).alias("own")).select("id", "own.*")
-    used = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    used = dealt.select("bucket", F.col("a").alias("id")).union(dealt.select("bucket", "b")).distinct().join(one, "id")
+    texts = docs.join(F.broadcast(used) if number <= SMALL_PAIRS else used, ["doc_id", "version"])
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in sliced(batches, SLICE_BYTES):
-            found = shingle_sets(table.column("text"), width)
-            yield pa.RecordBatch.from_arrays([table.column("id").combine_chunks(), pa.ListArray.from_arrays(
-                found.first.astype(np.int32), found.shingles.view(np.int64))], ["id", "shingles"])
+    def overlaps(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        sets = shingle_sets(texts.column("text"), width)
+        at = {id: i for i, id in enumerate(texts.column("id").to_pylist())}
+
+        def own(id: int) -> np.ndarray:
+            return sets.shingles[sets.first[at[id]]:sets.first[at[id] + 1]]
+
+        counts = []
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True):
+            one, two = own(a), own(b)
+            counts.append(np.count_nonzero(one[np.minimum(np.searchsorted(one, two), len(one) - 1)] == two))
+        return pairs.drop_columns(["part"]).append_column("overlap", pa.array(counts, pa.int64()))
 
-    texts = docs.join(one.join(used, "id"), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-    full = texts.select("id", "text").mapInArrow(extract, "id long, shingles array<long>")
-    left = full.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = full.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    return materialize(pairs.join(right, "b").join(left, "a").select(
-        "a", "b", F.size(F.array_intersect("left", "right")).alias("overlap")), "set-overlaps")
+    schema = StructType([*pairs.schema.fields]).add("overlap", LongType())
+    found = (texts.select("bucket", "id", "text").groupBy("bucket")
+             .cogroup(dealt.select(F.col("bucket").alias("part"), *pairs.columns).groupBy("part"))
+             .applyInArrow(overlaps, schema))
+    return materialize(found, "set-overlaps")
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -194,7 +213,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     pairs = materialize(lists.where((F.col("id") != F.col("pivot")) & _may_be_alike(n, at, m, to, percent))
                         .select(F.col("pivot").alias("a"), F.col("id").alias("b"), F.col("pivot_n").alias("a_n"),
                                 F.col("n").alias("b_n")).distinct(), "set-pairs")
-    answers = _compare(docs, sets, pairs.select("a", "b"), width).join(pairs, ["a", "b"])
+    answers = _compare(docs, sets, pairs, width)
     links = answers.where(_alike(F.col("overlap"), F.col("a_n"), F.col("b_n"), percent)).select("a", "b")
     groups = connected_components(links)
 
@@ -219,7 +238,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
              .distinct())
     still = materialize(still, "open-pairs")
     if not still.isEmpty():
-        more = _compare(docs, sets, still.select("a", "b"), width).join(still, ["a", "b"])
+        more = _compare(docs, sets, still, width)
         more = more.where(_alike(F.col("overlap"), F.col("a_n"), F.col("b_n"), percent)).select("a", "b")
         if not more.isEmpty():
             groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
@@ -233,6 +252,20 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
         F.nullif(F.coalesce("component_id", "doc_id"), missing).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with only the first document (by doc_id) of each group of near copies.
+
+    Texts without words all stay; rows repeated as a whole stay once.
+    """
+    missing = F.lit(-2**63)
+    first = (near_copies(docs, width, percent).where("n_shingles = 0 or doc_id <=> component_id")
+             .groupBy(F.coalesce("doc_id", missing).alias("doc_id"), (F.col("n_shingles") > 0).alias("full"))
+             .agg(F.min("version").alias("version")).drop("full"))
+    return (keyed(docs.withColumn("original", F.col("text")), rest=True).join(first, ["doc_id", "version"])
+            .dropDuplicates(["doc_id", "version"])
+            .select("rest.*").withColumnRenamed("original", "text").select(*docs.columns))
+
+
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies."""
     return near_copies(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "n_shingles", "component_id")

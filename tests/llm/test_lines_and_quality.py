@@ -25,10 +25,10 @@ def test_lines_removed_match_brute_force(spark):
                 gone.update(full[i: i + 3])
             seen.add(window)
         expected[doc] = (len(full), len(gone), "\n".join(x for i, x in enumerate(lines) if i not in gone))
-    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, runs int").repartition(4)
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, rest int").repartition(4)
     got = remove_repeated_lines(docs).collect()
     assert len(got) == len(rows)
-    assert {r.doc_id: (r.n_lines, r.n_removed, r.kept) for r in got} == expected
+    assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in got} == expected
 
 
 def test_quality_on_held_out_labels(spark, data_root):
