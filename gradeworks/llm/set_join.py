@@ -33,6 +33,8 @@ BUCKET_BYTES = 16 << 20
 SKETCH_BITS = 21
 SEGMENTS = 64
 PAIRS_PER_BUCKET = 1000
+CHALLENGES = 2
+CHALLENGERS = 16
 SMALL_PAIRS = 100_000  # up to here the list of texts to compare is sent to all tasks, at most 8 MB
 TABLE = word_table(lower=True)
 LISTS = "list long, size int, id long, n int, at int, pivot long, pivot_n int, pivot_at int"
@@ -164,6 +166,8 @@ def _compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) ->
     many, and each text goes once to each bucket that needs it.
     """
     number = pairs.count()
+    if not number:
+        return pairs.withColumn("overlap", F.lit(0).cast("long"))
     buckets = max(1, number // PAIRS_PER_BUCKET)
     crowd = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_BUCKET).alias("parts"))
     dealt = pairs.join(crowd, "a").withColumn("bucket", F.pmod(
@@ -192,6 +196,26 @@ def _compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) ->
     return materialize(found, "set-overlaps")
 
 
+def _links(compared: DataFrame, percent: int) -> DataFrame:
+    return compared.where(_alike(F.col("overlap"), F.col("a_n"), F.col("b_n"), percent)).select("a", "b")
+
+
+def _join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links."""
+    if links.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
+def _with_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The places of lists that hold sets of several groups, with each set's group."""
+    placed = (lists.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    several = (placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low != high").select("list"))
+    return placed.join(several, "list")
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard likeness of ``percent`` or more.
 
@@ -214,18 +238,31 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
                         .select(F.col("pivot").alias("a"), F.col("id").alias("b"), F.col("pivot_n").alias("a_n"),
                                 F.col("n").alias("b_n")).distinct(), "set-pairs")
     answers = _compare(docs, sets, pairs, width)
-    links = answers.where(_alike(F.col("overlap"), F.col("a_n"), F.col("b_n"), percent)).select("a", "b")
-    groups = connected_components(links)
-
-    # What the pivots' answers leave open: sets of one list that are in different groups.
-    placed = (lists.where("size > 2 and id != pivot")
+    groups = connected_components(_links(answers, percent))
+
+    # Sets that are unlike the pivot may be like others of its group: compare a few of these with them first.
+    long_lists = lists.where("size > 2")
+    for turn in range(CHALLENGES):
+        placed = _with_groups(long_lists, groups)
+        main = groups.select(F.col("node").alias("pivot"), F.col("component").alias("main"))
+        choice = F.struct(F.col("component") != F.coalesce("main", "pivot"),
+                          F.xxhash64("id", F.col("list") % CHALLENGERS, F.lit(turn)))
+        heads = (placed.join(main, "pivot", "left").groupBy("list")
+                 .agg(F.min_by(F.struct(F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("at").alias("a_at"),
+                                        F.col("component").alias("a_component")), choice).alias("head"))
+                 .select("list", "head.*"))
+        tried = materialize(
+            placed.join(heads, "list").where(
+                (F.col("component") != F.col("a_component"))
+                & _may_be_alike(F.col("n"), F.col("at"), F.col("a_n"), F.col("a_at"), percent))
+            .select("a", F.col("id").alias("b"), "a_n", F.col("n").alias("b_n")).distinct(), "set-pairs")
+        groups = _join_groups(groups, _links(_compare(docs, sets, tried, width), percent))
+
+    # What the answers leave open: sets of one list that are in different groups.
+    placed = (_with_groups(long_lists.where("id != pivot"), groups)
               .join(answers.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "overlap"), ["pivot", "id"], "left")
-              .join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-              .select("list", "id", "n", "at", "pivot_n", "overlap",
-                      F.coalesce("component", "id").alias("component")))
-    mixed_lists = (placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low != high").select("list"))
-    placed = materialize(placed.join(mixed_lists, "list"), "open-places")
+              .select("list", "id", "n", "at", "overlap", "component"))
+    placed = materialize(placed, "open-places")
     x, y = placed.alias("x"), placed.alias("y")
     known = [F.col(f"{s}.overlap") for s in "xy"]
     size = [F.col(f"{s}.n") for s in "xy"]
@@ -237,11 +274,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), size[0].alias("a_n"), size[1].alias("b_n"))
              .distinct())
     still = materialize(still, "open-pairs")
-    if not still.isEmpty():
-        more = _compare(docs, sets, still, width)
-        more = more.where(_alike(F.col("overlap"), F.col("a_n"), F.col("b_n"), percent)).select("a", "b")
-        if not more.isEmpty():
-            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    groups = _join_groups(groups, _links(_compare(docs, sets, still, width), percent))
 
     grouped = (sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
                .withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "id"))))
