@@ -32,21 +32,20 @@ def round_half_even(col: Column, places: int) -> Column:
     return F.call_function("format_number", col, F.lit(pattern)).try_cast("double")
 
 
-def exact_mean(col: Column, scale: int = 6) -> Column:
+def exact_mean(col: Column, scale: int = 16) -> Column:
     """Aggregate: the exact mean of ``col`` as a decimal.
 
     Each value is read at ``scale`` decimal places (its shortest decimal
     form, which is exact for values with at most that many places), the
-    sum is exact, and the quotient keeps at least ten more places than the
-    inputs, so rounding it to ``scale`` places or fewer is exact for groups
-    of up to a billion rows.
+    sum is exact, and the quotient keeps sixteen places, so a later rounding
+    to a few places is the only one that matters.
     """
-    total = F.sum(col.cast(DecimalType(18, scale)))
-    count = F.count(col).cast(DecimalType(12, 0))
+    total = F.sum(col.cast(DecimalType(12 + scale, scale)))
+    count = F.count(col).cast(DecimalType(19, 0))
     return F.when(count > 0, total / count)
 
 
-def mean_half_up(col: Column, places: int, scale: int = 6) -> Column:
+def mean_half_up(col: Column, places: int, scale: int = 16) -> Column:
     """Aggregate: exact mean rounded half away from zero, as a double."""
     return F.round(exact_mean(col, scale), places).cast("double")
 
@@ -66,7 +65,8 @@ def pct_half_up(part: Column, whole: Column, places: int = 1) -> Column:
 
 def safe_corr(x: Column, y: Column) -> Column:
     """Aggregate: Pearson correlation, NULL for one row or a constant column."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def ladder(value: Column, cuts: Sequence[tuple[float, str]], otherwise: str) -> Column:

@@ -76,8 +76,10 @@ def stamp_batch(df: DataFrame) -> DataFrame:
 def new_versions(staged: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Rows of ``staged`` that the history must append.
 
-    A (business_key, record_hash) pair already in ``history`` is skipped,
-    and an upload the history already holds is a replay and adds nothing.
+    A (business_key, record_hash) pair that another upload brought to
+    ``history`` is skipped.  Of an upload the history already holds, only rows
+    it lacks are added: a replay adds nothing, while a load that stopped
+    partway, or an upload that arrives in parts, is completed.
     Among the uploads of ``staged`` (ordered by each upload's smallest seq)
     only the first upload holding a pair keeps it, with all its repeats.
     Every step is an aggregation or an equi-join on the full pair, so one
@@ -85,9 +87,14 @@ def new_versions(staged: DataFrame, history: DataFrame | None = None) -> DataFra
     """
     staged = fingerprint_rows(staged) if "record_hash" not in staged.columns else staged
     if history is not None:
-        staged = staged.join(history.select("batch_id").distinct(), "batch_id", "left_anti") \
-            .join(history.select(*VERSION_COLUMNS).distinct(), VERSION_COLUMNS, "left_anti")
-    upload_order = staged.groupBy("batch_id").agg(F.min("seq").alias("_upload_order"))
+        held = history.select(*VERSION_COLUMNS, F.col("batch_id").alias("_holder"), F.col("seq").alias("_held_seq"))
+        same_version = [staged[c] == held[c] for c in VERSION_COLUMNS]
+        other_upload = ~staged["batch_id"].eqNullSafe(held["_holder"])
+        same_row = staged["seq"].eqNullSafe(held["_held_seq"])
+        upload_order = staged.groupBy("batch_id").agg(F.min("seq").alias("_upload_order"))
+        staged = staged.join(held, [*same_version, other_upload | same_row], "left_anti")
+    else:
+        upload_order = staged.groupBy("batch_id").agg(F.min("seq").alias("_upload_order"))
     ordered = staged.join(upload_order, "batch_id")
     first = ordered.groupBy(*VERSION_COLUMNS).agg(F.min("_upload_order").alias("_upload_order"))
     kept = ordered.join(first, VERSION_COLUMNS + ["_upload_order"], "left_semi").drop("_upload_order")

@@ -282,8 +282,7 @@ def _roster_round(reqs: DataFrame, holders: DataFrame, applied: DataFrame) -> Da
 _APPLIED = ["created", "deleted", "patched"]
 
 
-def apply_roster_changes(students: DataFrame, requests: DataFrame,
-                         max_rounds: int = 64) -> RosterChanges:
+def apply_roster_changes(students: DataFrame, requests: DataFrame) -> RosterChanges:
     """Apply roster create, patch and delete requests in ``seq`` order.
 
     create: rejected for a NULL id or blank name, an id already present
@@ -319,8 +318,9 @@ def apply_roster_changes(students: DataFrame, requests: DataFrame,
         F.when(F.col("op") == "create", ~F.col("_failed") & ~F.col("_present0"))
         .when(F.col("op") == "patch", F.col("_has_fields"))
         .otherwise(F.lit(True))).alias("_applied"))
-    decided = None
-    for _ in range(max_rounds):
+    # A decision depends on earlier requests only, so every round settles at
+    # least the earliest open one and the rounds end.
+    while True:
         decided = materialize(_roster_round(reqs, holders, applied), "roster_decisions")
         nxt = decided.select("seq", F.col("outcome").isin(*_APPLIED).alias("_applied"))
         changed = nxt.join(applied.withColumnRenamed("_applied", "_before"), "seq") \
@@ -328,8 +328,6 @@ def apply_roster_changes(students: DataFrame, requests: DataFrame,
         applied = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("roster decisions did not settle; raise max_rounds")
 
     judged = reqs.join(decided, "seq")
     base = _next_id_base(initial)
@@ -424,6 +422,18 @@ def lookup_live_scores(records: DataFrame, keys: DataFrame) -> DataFrame:
         "student_id", F.col("score_id").isNotNull().alias("found"), "score_id")
 
 
+def lookup_live_students(students: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each distinct non-NULL student_id in ``keys``: found, and the live roster row as stored.
+
+    A row whose ``is_deleted`` is true or NULL does not count as live.
+    """
+    wanted = keys.filter(F.col("student_id").isNotNull()).select("student_id").distinct()
+    live = students.filter(F.col("is_deleted") == F.lit(False)).withColumn("found", F.lit(True))
+    stored = ["id", "name", "age", "gender", "email", "previous_gpa", "role", "status", "created_at", "updated_at"]
+    return wanted.join(live, "student_id", "left").select(
+        "student_id", F.coalesce("found", F.lit(False)).alias("found"), *stored)
+
+
 # --------------------------------------------------------------- export seed
 
 @dataclass

@@ -133,3 +133,8 @@ def notification_outbox_build_job(spark: SparkSession, base: str) -> DataFrame:
     for _ in range(2):
         append_to_outbox(wh, rendered, "notifications")
     return wh.read("notifications").filter(F.col("source").isNotNull()).select(*notes.OUTBOX_COLUMNS)
+
+
+def inbox_unread_view_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every recipient's unread messages, newest first and numbered anew."""
+    return notes.notification_inbox(read_table(spark, base, "notifications"), unread_only=True).drop("inbox_total")

@@ -105,6 +105,11 @@ def lookup_live_scores_job(spark: SparkSession, base: str) -> DataFrame:
     return rec.lookup_live_scores(score_records(spark, base), score_requests(spark, base))
 
 
+def lookup_live_students_job(spark: SparkSession, base: str) -> DataFrame:
+    """Live roster entries of all students that a batch of roster requests names."""
+    return rec.lookup_live_students(read_table(spark, base, "students"), read_table(spark, base, "student_requests"))
+
+
 def read_scores_json_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the live rows as JSON pages of 100, then parse the pages back."""
     path = work_dir(spark, "score_pages")

@@ -123,7 +123,8 @@ def load_history(wh: Warehouse) -> DataFrame:
     """Append the staging rows whose (key, hash) pair is new to the history.
 
     Only history partitions of the staged semesters are read for the
-    comparison.  Replaying an upload appends nothing.
+    comparison.  Replaying an upload appends nothing, and rerunning a load
+    that stopped partway appends what is missing.
     """
     staged = wh.read("staging")
     current = None
@@ -198,7 +199,7 @@ def run_pipeline(wh: Warehouse, marks: DataFrame, run_id: str, run_mode: str = "
         except Exception as exc:  # the log records the failure, then stops
             stages.append(Row(stage=stage, status="FAILED",
                               duration_s=round(time.monotonic() - t0, 3),
-                              error=f"{type(exc).__name__}: {exc}"[:2000]))
+                              error=f"{type(exc).__name__}: {exc}"))
             status = "FAILED"
             break
     log = wh.spark.createDataFrame(
