@@ -8,8 +8,8 @@ stretches of a list be skipped.
 
 In each index list one set, the pivot, is compared with all others.  The rest
 follows from these answers: sets that are in one group need no comparison, and
-for two others the overlaps with their pivot bound their own overlap.  Only what
-the bounds leave open is compared.
+for two others the overlaps with their pivot bound their own overlap, as do short
+signatures of the sets.  Only what the bounds leave open is compared.
 """
 
 from __future__ import annotations
@@ -51,6 +51,19 @@ class Sets(NamedTuple):
         total = np.append(np.uint64(0), np.cumsum(mixed(self.shingles)))
         return mixed(np.diff(total[self.first])).view(np.int64)
 
+    def signatures(self) -> pa.ListArray:
+        """For each set, the parities of its shingles' hashes in a table of two to four bits a shingle.
+
+        Two signatures differ in no more bits than the sets have unshared shingles.
+        """
+        size = np.diff(self.first)
+        words = 1 << np.ceil(np.log2(np.maximum(size / 32, 1))).astype(np.int64)
+        start = np.append(0, np.cumsum(words))
+        bit = mixed(self.shingles).view(np.int64) & np.repeat(64 * words - 1, size)
+        odd = np.bincount(bit + np.repeat(64 * start[:-1], size), minlength=64 * start[-1]) & 1
+        table = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(table))
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
     """The distinct ``width``-word shingles of each text, or all its words if it has fewer."""
@@ -74,7 +87,7 @@ def _describe(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """Each document's set id and size, and how often shingles occur, counted by hash in a fixed table."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
-        names = ["doc_id", "version", "id", "n", "segment", "counts"]
+        names = ["doc_id", "version", "id", "n", "signature", "segment", "counts"]
         for table in sliced(batches, SLICE_BYTES):
             sets = shingle_sets(table.column("text"), width)
             counts += np.bincount((sets.shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64),
@@ -82,11 +95,12 @@ def _describe(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             rows = len(table)
             yield pa.RecordBatch.from_arrays([
                 table.column("doc_id").combine_chunks(), table.column("version").combine_chunks(),
-                pa.array(sets.ids()), pa.array(np.diff(sets.first)), pa.nulls(rows, pa.int32()),
+                pa.array(sets.ids()), pa.array(np.diff(sets.first)), sets.signatures(), pa.nulls(rows, pa.int32()),
                 pa.nulls(rows, pa.binary())], names)
         yield pa.RecordBatch.from_arrays([
             pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int32()), pa.nulls(SEGMENTS, pa.int64()),
-            pa.nulls(SEGMENTS, pa.int64()), pa.array(range(SEGMENTS), pa.int32()),
+            pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.list_(pa.int64())),
+            pa.array(range(SEGMENTS), pa.int32()),
             pa.array([pack(part) for part in np.split(counts, SEGMENTS)], pa.binary())], names)
 
     def add(table: pa.Table) -> pa.Table:
@@ -94,12 +108,12 @@ def _describe(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
         return pa.table({"segment": table.column("segment")[:1], "counts": pa.array([pack(total)], pa.binary())})
 
     written = materialize(docs.mapInArrow(
-        describe, "doc_id long, version int, id long, n long, segment int, counts binary"), "shingle-sets")
+        describe, "doc_id long, version int, id long, n long, signature array<long>, segment int, counts binary"), "shingle-sets")
     parts = {r.segment: unpack(r.counts, np.uint32)[0]
              for r in written.where("segment is not null").select("segment", "counts")
              .groupBy("segment").applyInArrow(add, "segment int, counts binary").collect()}
     counts = np.concatenate([parts[i] for i in range(SEGMENTS)]) if parts else np.zeros(1 << SKETCH_BITS, np.uint32)
-    return written.where("segment is null").select("doc_id", "version", "id", "n"), counts
+    return written.where("segment is null").select("doc_id", "version", "id", "n", "signature"), counts
 
 
 def _index(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -155,8 +169,22 @@ def _alike(overlap: Column, n: Column, m: Column, percent: int) -> Column:
 
 
 def _may_be_alike(n: Column, at: Column, m: Column, to: Column, percent: int) -> Column:
-    """Whether sizes and a common shingle's positions allow enough overlap."""
-    return _alike(F.least(at, to) + F.least(n - at, m - to), n, m, percent)
+    """Whether sizes and positions allow enough overlap if this is the first shingle that two sets share.
+
+    Sets that are alike pass this in the list of that first shingle, so other lists may skip them.
+    """
+    return _alike(F.least(n - at, m - to), n, m, percent)
+
+
+def _unlike_bits(one: Column, two: Column) -> Column:
+    """In how many bits two signatures differ; one may be twice as long as the other."""
+    def halved(signature: Column) -> Column:
+        half = (F.size(signature) / 2).cast("int")
+        return F.zip_with(F.slice(signature, F.lit(1), half), F.slice(signature, half + 1, half),
+                          lambda a, b: a.bitwiseXOR(b))
+
+    one, two = (F.when(F.size(a) > F.size(b), halved(a)).otherwise(a) for a, b in ((one, two), (two, one)))
+    return F.aggregate(F.zip_with(one, two, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
 
 
 def _compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -263,14 +291,19 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
               .join(answers.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "overlap"), ["pivot", "id"], "left")
               .select("list", "id", "n", "at", "overlap", "component"))
     placed = materialize(placed, "open-places")
+    signatures = (sets.join(placed.select("id").distinct(), "id", "left_semi")
+                  .groupBy("id").agg(F.any_value("signature").alias("signature")))
+    placed = placed.join(signatures, "id")
     x, y = placed.alias("x"), placed.alias("y")
     known = [F.col(f"{s}.overlap") for s in "xy"]
     size = [F.col(f"{s}.n") for s in "xy"]
     most = F.least(*known) + F.least(size[0] - known[0], size[1] - known[1])
+    quick = (_may_be_alike(size[0], F.col("x.at"), size[1], F.col("y.at"), percent)
+             & F.coalesce(_alike(most, *size, percent), F.lit(True)))
+    shared = (size[0].cast("long") + size[1] - _unlike_bits(F.col("x.signature"), F.col("y.signature"))) / 2
     still = (x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.id") < F.col("y.id"))
                     & (F.col("x.component") != F.col("y.component"))
-                    & _may_be_alike(size[0], F.col("x.at"), size[1], F.col("y.at"), percent)
-                    & F.coalesce(_alike(most, *size, percent), F.lit(True)))
+                    & F.when(quick, _alike(shared, *size, percent)).otherwise(F.lit(False)))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), size[0].alias("a_n"), size[1].alias("b_n"))
              .distinct())
     still = materialize(still, "open-pairs")
