@@ -532,6 +532,8 @@ def seed_from_exports(students: DataFrame, records: DataFrame, raw: DataFrame, s
         F.col("labs_attended").cast("int").alias("labs_attended"),
         clock.alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"),
         F.lit(False).alias("is_deleted"))
+    # Ids are dealt once: the score table and the messages about new scores must agree on them.
+    inserted = materialize(inserted, "seeded_scores")
     next_scores = records.select(*SCORE_RECORD_COLUMNS).unionByName(inserted)
     created_scores = service_scores(inserted).withColumns(
         {"seq": F.col("id"), "requested_at": F.col("created_at")})

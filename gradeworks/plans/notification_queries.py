@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeworks.operators import notifications as notes
@@ -80,30 +80,35 @@ def notification_inbox_job(spark: SparkSession, base: str) -> DataFrame:
     return notes.notification_inbox(read_table(spark, base, "notifications"))
 
 
-def append_to_outbox(wh: Warehouse, rendered: DataFrame, table: str) -> int:
-    """Append rendered rows whose origin is not in the outbox yet; return the count.
-
-    The origin is (source, source_id, position).  Copies within ``rendered``
-    (a redelivered event) are all appended the first time.  New rows get
-    ids above the largest id in use.
-    """
-    origin = ["source", "source_id", "position"]
+def add_to_outbox(wh: Warehouse, rows: DataFrame, table: str) -> int:
+    """Append stored rendered rows with ids above the largest in use; return their count."""
     current = wh.read(table)
-    fresh = materialize(rendered.join(current.filter(F.col("source").isNotNull())
-                                      .select(*origin).distinct(), origin, "left_anti"),
-                        "outbox_candidates")
-    added = fresh.count()
+    added = rows.count()
     if added:
         base = current.agg(F.max("id")).first()[0] or 0
-        rows = fresh.withColumns({
+        wh.append(rows.withColumns({
             "id": F.lit(base + 1) + F.monotonically_increasing_id(),
             "error_msg": F.lit(None).cast("string"),
             "created_at": F.col("sent_at"),
-        })
-        wh.append(rows.select(*current.columns), table)
+        }).select(*current.columns), table)
     return added
 
 
+def append_to_outbox(wh: Warehouse, rendered: DataFrame, table: str) -> int:
+    """Append the rendered rows that the outbox does not hold yet; return the count.
+
+    Rows are known by their origin (source, source_id, position).  Of a
+    redelivered event's equal copies, as many are added as the outbox lacks,
+    so a rerun completes an append that stopped partway.
+    """
+    origin = ["source", "source_id", "position"]
+    held = wh.read(table).filter(F.col("source").isNotNull()).groupBy(*origin).agg(F.count(F.lit(1)).alias("_held"))
+    copies = Window.partitionBy(*origin).orderBy("recipient_id")
+    fresh = rendered.withColumn("_copy", F.row_number().over(copies)).join(held, origin, "left") \
+        .filter(F.col("_copy") > F.coalesce("_held", F.lit(0))).drop("_copy", "_held")
+    return add_to_outbox(wh, materialize(fresh, "outbox_candidates"), table)
+
+
 def outbox_rows(spark: SparkSession, base: str) -> DataFrame:
     """All outbox rows the three event sources render."""
     return notes.render_score_posted(read_table(spark, base, "score_events")).unionByName(
@@ -128,7 +133,9 @@ def notification_outbox_build_job(spark: SparkSession, base: str) -> DataFrame:
         .unionByName(notes.judge_message_requests(read_table(spark, base, "message_requests"))
                      .filter(~F.col("accepted")).select(
                          F.lit("message_requests").alias("source"),
-                         F.col("request_id").alias("source_id"), "reason"))
+                         F.col("request_id").alias("source_id"), "reason")) \
+        .unionByName(notes.rejected_risk_items(read_table(spark, base, "risk_events")).select(
+            F.lit("risk_events").alias("source"), F.col("event_id").alias("source_id"), "reason"))
     wh.replace(rejected, "rejected")
     for _ in range(2):
         append_to_outbox(wh, rendered, "notifications")

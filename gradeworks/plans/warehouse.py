@@ -49,15 +49,13 @@ RUN_LOG_DDL = ("run_id string, run_mode string, pipeline_status string, "
 class Warehouse:
     """Where the warehouse tables live, and how they are read and written.
 
-    Partitioned writes first shuffle rows by the partition columns plus a
-    small hash salt, so each partition folder gets at most
-    ``files_per_partition`` files (no flood of tiny files) while a large
-    partition is still written by that many tasks.
+    Partitioned writes first rebalance rows by the partition columns: small
+    partitions get one file each, and adaptive execution splits a large one
+    over as many tasks as its size needs.
     """
 
     spark: SparkSession
     root: str
-    files_per_partition: int = 4
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -76,9 +74,7 @@ class Warehouse:
     def _writer(self, df: DataFrame, mode: str, partition_by: Sequence[str]):
         if not partition_by:
             return df.write.mode(mode)
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(self.files_per_partition))
-        spread = df.repartition(*[F.col(c) for c in partition_by], salt)
-        return spread.write.mode(mode).partitionBy(*partition_by)
+        return df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
 
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Replace a table whole, schema included."""
