@@ -51,17 +51,6 @@ def stamp_ingestion(df: DataFrame, clock, stage: str = "staging") -> DataFrame:
     })
 
 
-def upsert_current(current: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Replace the rows of ``current`` whose key the batch holds and add the rest.
-
-    Keys absent from the batch keep their rows: nothing is deleted.  The
-    batch must hold one row per key.
-    """
-    keys = keys or KEY_COLUMNS
-    kept = current.join(batch.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(batch.select(*current.columns))
-
-
 def stamp_batch(df: DataFrame) -> DataFrame:
     """Load columns of the history: time, UTC date and batch id of the upload."""
     return df.withColumns({
@@ -73,14 +62,14 @@ def stamp_batch(df: DataFrame) -> DataFrame:
     })
 
 
-def new_versions(staged: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def new_versions(staged: DataFrame, history: DataFrame | None = None, order: str = "seq") -> DataFrame:
     """Rows of ``staged`` that the history must append.
 
     A (business_key, record_hash) pair that another upload brought to
     ``history`` is skipped.  Of an upload the history already holds, only rows
     it lacks are added: a replay adds nothing, while a load that stopped
     partway, or an upload that arrives in parts, is completed.
-    Among the uploads of ``staged`` (ordered by each upload's smallest seq)
+    Among the uploads of ``staged`` (ordered by each upload's smallest ``order``)
     only the first upload holding a pair keeps it, with all its repeats.
     Every step is an aggregation or an equi-join on the full pair, so one
     hot student spreads over as many tasks as it has distinct versions.
@@ -91,10 +80,10 @@ def new_versions(staged: DataFrame, history: DataFrame | None = None) -> DataFra
         same_version = [staged[c] == held[c] for c in VERSION_COLUMNS]
         other_upload = ~staged["batch_id"].eqNullSafe(held["_holder"])
         same_row = staged["seq"].eqNullSafe(held["_held_seq"])
-        upload_order = staged.groupBy("batch_id").agg(F.min("seq").alias("_upload_order"))
+        upload_order = staged.groupBy("batch_id").agg(F.min(order).alias("_upload_order"))
         staged = staged.join(held, [*same_version, other_upload | same_row], "left_anti")
     else:
-        upload_order = staged.groupBy("batch_id").agg(F.min("seq").alias("_upload_order"))
+        upload_order = staged.groupBy("batch_id").agg(F.min(order).alias("_upload_order"))
     ordered = staged.join(upload_order, "batch_id")
     first = ordered.groupBy(*VERSION_COLUMNS).agg(F.min("_upload_order").alias("_upload_order"))
     kept = ordered.join(first, VERSION_COLUMNS + ["_upload_order"], "left_semi").drop("_upload_order")
@@ -107,6 +96,9 @@ HISTORY_COLUMNS = [
 ]
 
 
+RECENCY = ["bronze_loaded_at", "seq", "record_hash"]
+
+
 def latest_per_key(history: DataFrame, recency: list[str] | None = None) -> DataFrame:
     """The most recently loaded row per (student_id, semester).
 
@@ -116,12 +108,30 @@ def latest_per_key(history: DataFrame, recency: list[str] | None = None) -> Data
     each task sends at most one row per key: a hot student moves no more
     data than any other.
     """
-    recency = recency or ["bronze_loaded_at", "seq", "record_hash"]
+    recency = recency or RECENCY
     order = Window.partitionBy(*KEY_COLUMNS).orderBy(*[F.desc(c) for c in recency])
     return history.withColumn("_rank", F.row_number().over(order)) \
         .filter(F.col("_rank") == 1).drop("_rank")
 
 
+def current_row_changes(history: DataFrame, arrival: str = "arrival") -> DataFrame:
+    """The rows of ``history`` that became current when their upload arrived.
+
+    ``arrival`` orders the uploads.  Each upload's newest row per student and
+    semester counts if no earlier upload brought a newer one.  Rows are first
+    cut to one per key and upload, so a window holds at most one row for each
+    upload of a semester.
+    """
+    fields = [c for c in history.columns if c not in [*KEY_COLUMNS, "batch_id", arrival, *RECENCY]]
+    newest = history.groupBy(*KEY_COLUMNS, "batch_id", arrival).agg(
+        F.max(F.struct(*RECENCY, F.struct(*fields).alias("rest"))).alias("row"))
+    earlier = Window.partitionBy(*KEY_COLUMNS).orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.struct(*[F.col(f"row.{c}") for c in RECENCY])
+    judged = newest.withColumn("rank", rank).withColumn("before", F.max("rank").over(earlier))
+    return judged.filter(F.col("before").isNull() | (F.col("rank") > F.col("before"))).select(
+        *KEY_COLUMNS, "batch_id", arrival, *[f"row.{c}" for c in RECENCY], "row.rest.*")
+
+
 def dedup_stats(history: DataFrame) -> DataFrame:
     """Rows removed and kept when only the latest row per key is retained."""
     per_key = history.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from gradeworks.functions.text import strip_whitespace
 from gradeworks.session import materialize
 from gradeworks.operators.grading import SERVICE_COLUMNS, service_scores
-from gradeworks.operators.ordered import last_before, next_after
+from gradeworks.operators.ordered import last_before, next_after, sum_before
 from gradeworks.operators.validation import (
     SCORE_ENTRY_RANGES,
     blank_after_trim,
@@ -256,12 +256,19 @@ def _roster_round(reqs: DataFrame, holders: DataFrame, applied: DataFrame) -> Da
         .withColumn("_from", F.lit(_NEG_INF).cast("long"))
     spans = change_spans.unionByName(initial_spans.select(*change_spans.columns)) \
         .withColumn("_until", F.coalesce("_until", F.lit(_POS_INF).cast("long")))
+    # A claim fails if more spans of its e-mail are open at its seq than the
+    # claimant's own.  Running sums over span ends count them, so the work stays
+    # in proportion to the requests even if all of them claim one address.
+    ends = spans.select("email", "student_id", F.col("_from").alias("_at"), F.lit(1).alias("_open")).unionByName(
+        spans.filter(F.col("_until") < _POS_INF)
+        .select("email", "student_id", F.col("_until").alias("_at"), F.lit(-1).alias("_open")))
     claims = state.filter(F.col("email").isNotNull() & F.col("op").isin("create", "patch")) \
-        .select("seq", F.col("student_id").alias("_claimant"), "email")
-    held = claims.join(spans, "email").filter(
-        (F.col("student_id") != F.col("_claimant"))
-        & (F.col("_from") < F.col("seq")) & (F.col("seq") < F.col("_until"))) \
-        .select("seq").distinct().withColumn("_held", F.lit(True))
+        .select("email", "student_id", F.col("seq").alias("_at"), F.lit(0).alias("_open"), "seq")
+    marks = claims.unionByName(ends, allowMissingColumns=True)
+    marks = sum_before(marks, ["email"], "_at", "_open", "_all_open")
+    marks = sum_before(marks, ["email", "student_id"], "_at", "_open", "_own_open")
+    held = marks.filter(F.col("seq").isNotNull() & (F.col("_all_open") > F.col("_own_open"))) \
+        .select("seq", F.lit(True).alias("_held"))
     state = state.join(held, "seq", "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
 
     op = F.col("op")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeworks.session import work_dir
 from gradeworks.streaming import outbox
+from gradeworks.streaming.board import run_result_board
 from gradeworks.streaming.history import run_history_stream
 
 
@@ -28,6 +29,11 @@ def message_fanout_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return outbox.MESSAGE_REQUESTS.run(spark, base, paths)
 
 
+def result_board_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each student's latest result and number of results, from the stream of score events."""
+    return run_result_board(spark, base, outbox.StreamPaths(work_dir(spark, "result_board_stream")))
+
+
 def mark_upload_stream_job(spark: SparkSession, base: str) -> DataFrame:
     paths = outbox.StreamPaths(work_dir(spark, "mark_upload_stream"))
     return run_history_stream(spark, base, paths)

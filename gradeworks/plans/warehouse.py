@@ -8,8 +8,10 @@ rerun on its own.  Tables live under one root folder:
 * ``bronze``: the append-only version history, partitioned by semester and
   load date;
 * ``silver``: the current graded row per student and semester, partitioned
-  by semester and letter grade, rebuilt from the history (a regraded row
-  leaves no stale copy in its old partition);
+  by semester, version and letter grade.  A refresh writes a new version of
+  the semesters whose history grew and then names it in ``silver_versions``;
+  readers see only the named versions, so no stale copy of a regraded row
+  shows and a stopped refresh changes nothing;
 * ``student_summary``, ``cohort_analytics``, ``attendance_analytics`` and
   ``ml_features``: reporting tables, replaced whole;
 * ``run_log``: one appended row per pipeline run.
@@ -18,16 +20,17 @@ rerun on its own.  Tables live under one root folder:
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks.operators import history as hist
 from gradeworks.operators import marts
-from gradeworks.operators.grading import silver_grades
+from gradeworks.operators.grading import SILVER_COLUMNS, silver_grades
 from gradeworks.operators.validation import split_valid, validate_marks
 
 GOLD_TABLES = ["student_summary", "cohort_analytics", "attendance_analytics", "ml_features"]
@@ -69,7 +72,20 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise FileNotFoundError(f"warehouse table {name!r} has not been written yet")
-        return self.spark.read.parquet(self.path(name))
+        table = self.spark.read.parquet(self.path(name))
+        return self._current_versions(table) if name == "silver" else table
+
+    def _current_versions(self, silver: DataFrame) -> DataFrame:
+        # One row per semester, so the table is always small.
+        named = F.broadcast(self.silver_versions().select(F.col("semester").alias("_of"), F.col("version").alias("_named")))
+        return silver.join(named, silver["semester"].eqNullSafe(named["_of"]) & (silver["version"] == named["_named"]),
+                           "left_semi").select(*SILVER_COLUMNS)
+
+    def silver_versions(self) -> DataFrame:
+        """Per semester, the current version with the history rows it covers and the rows it keeps."""
+        log = self.spark.read.parquet(self.path("silver_versions"))
+        return log.groupBy("semester").agg(F.max(F.struct("version", "history_rows", "rows_kept")).alias("_v")) \
+            .select("semester", "_v.*")
 
     def _writer(self, df: DataFrame, mode: str, partition_by: Sequence[str]):
         if not partition_by:
@@ -115,39 +131,61 @@ def summary_row(spark: SparkSession, valid: int, invalid: int) -> DataFrame:
                                  "total long, valid long, invalid long, pass_rate double")
 
 
-def load_history(wh: Warehouse) -> DataFrame:
+def _is_among(column: str, values: Sequence[str | None]) -> Column:
+    """Whether a column has one of ``values``, of which one may be NULL."""
+    found = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return found | F.col(column).isNull() if None in values else found
+
+
+def load_history(wh: Warehouse, order: str = "seq") -> DataFrame:
     """Append the staging rows whose (key, hash) pair is new to the history.
 
     Only history partitions of the staged semesters are read for the
     comparison.  Replaying an upload appends nothing, and rerunning a load
-    that stopped partway appends what is missing.
+    that stopped partway appends what is missing.  ``order`` is the column
+    whose smallest value orders the uploads.
     """
     staged = wh.read("staging")
     current = None
     if wh.exists("bronze"):
         semesters = [r[0] for r in staged.select("semester").distinct().collect()]
-        current = wh.read("bronze").filter(F.col("semester").isin(semesters))
+        current = wh.read("bronze").filter(_is_among("semester", semesters))
     # The fingerprinted batch is read three times (rows, upload order, first
     # upload per version); hash it once.
     hashed = hist.fingerprint_rows(staged).persist()
-    new_rows = hist.new_versions(hashed, current).select(*hist.HISTORY_COLUMNS)
+    new_rows = hist.new_versions(hashed, current, order).select(*hist.HISTORY_COLUMNS)
     wh.append(new_rows, "bronze", partition_by=["semester", "bronze_loaded_date"])
     hashed.unpersist()
     return wh.read("bronze").select(*hist.HISTORY_COLUMNS)
 
 
-def refresh_silver(wh: Warehouse) -> DataFrame:
-    """Rebuild the current graded table from the whole history.
+def refresh_silver(wh: Warehouse, recency: list[str] | None = None) -> DataFrame:
+    """Bring the current graded table up to date with the history.
 
-    The history keeps every version, so the rebuilt table holds every key
-    ever loaded (nothing is deleted) and each key's newest version (the
-    upsert).  Writing it whole leaves no stale copy of a regraded row.
+    Only semesters whose history grew since their last refresh are read and
+    written, each whole: every key ever loaded keeps its newest version, by
+    ``recency``.  The new version counts once ``silver_versions`` names it.
     """
     history = wh.read("bronze").select(*hist.HISTORY_COLUMNS)
-    wh.replace(hist.dedup_stats(history), "silver_dedup_stats")
-    silver = silver_grades(hist.latest_per_key(history))
-    wh.replace(silver, "silver", partition_by=["semester", "letter_grade"])
-    return wh.read("silver").select(*silver.columns)
+    # The history is partitioned by semester and only appended to, so row counts tell what is new.
+    rows = {r["semester"]: r["count"] for r in history.groupBy("semester").count().collect()}
+    known = {r.semester: r for r in wh.silver_versions().collect()} if wh.exists("silver_versions") else {}
+    grown = [s for s, n in rows.items() if s not in known or known[s].history_rows != n]
+    if grown:
+        number = max((int(r.version.split("-")[0]) for r in known.values()), default=0) + 1
+        version = f"{number:010d}-{uuid.uuid4().hex}"
+        silver = silver_grades(hist.latest_per_key(history.filter(_is_among("semester", grown)), recency))
+        wh.append(silver.withColumn("version", F.lit(version)), "silver",
+                  partition_by=["semester", "version", "letter_grade"])
+        written = wh.spark.read.parquet(wh.path("silver")).filter(F.col("version") == version)
+        kept = {r["semester"]: r["count"] for r in written.groupBy("semester").count().collect()}
+        log = wh.spark.createDataFrame([(s, version, rows[s], kept[s]) for s in grown],
+                                       "semester string, version string, history_rows long, rows_kept long")
+        wh.append(log.coalesce(1), "silver_versions")
+    stats = wh.silver_versions().agg(F.sum(F.col("history_rows") - F.col("rows_kept")).alias("rows_removed"),
+                                     F.sum("rows_kept").alias("rows_kept"))
+    wh.replace(stats, "silver_dedup_stats")
+    return wh.read("silver")
 
 
 def refresh_gold(wh: Warehouse, clock: datetime) -> DataFrame:

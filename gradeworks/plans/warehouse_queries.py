@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeworks.operators import history as hist
@@ -210,6 +210,25 @@ def cohort_report_from_raw_job(spark: SparkSession, base: str) -> DataFrame:
     return marts.cohort_analytics(silver_grades(latest), clock_column())
 
 
+def current_grade_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every grade that each upload added to the current graded table or replaced in it.
+
+    Uploads count in order of their smallest seq, invalid rows included.
+    """
+    rows = marks(spark, base)
+    arrival = rows.groupBy("batch_id").agg(F.min("seq").alias("arrival"))
+    valid = split_valid(validate_marks(rows))[0].join(arrival, "batch_id")
+    history = hist.new_versions(valid, order="arrival").select(*hist.HISTORY_COLUMNS, "arrival")
+    changes = hist.current_row_changes(history)
+    graded = warehouse_scores(clean_marks(changes))
+    order = Window.partitionBy(*hist.KEY_COLUMNS).orderBy("arrival")
+    before = F.lag("batch_id").over(order)
+    return graded.select(
+        "batch_id", "student_id", "semester", F.when(before.isNull(), "insert").otherwise("update").alias("change"),
+        F.lag("total_score_100").over(order).alias("old_total"), F.col("total_score_100").alias("new_total"),
+        F.lag("letter_grade").over(order).alias("old_letter"), F.col("letter_grade").alias("new_letter"))
+
+
 # ------------------------------------------------------------------- gold
 
 def student_progress_job(spark: SparkSession, base: str) -> DataFrame:
@@ -298,6 +317,25 @@ def csv_marks_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     return wh.read("staging")
 
 
+def refresh_from_csv(wh: Warehouse, folder: str, clock: datetime | None = None) -> DataFrame:
+    """Load a folder of exported CSV files into the warehouse; return the current grades with their files.
+
+    Each file is one upload, and later file names replace earlier ones.  Every
+    staged row names its file, semester, ingestion time and stage.  Loading
+    the same files again changes nothing.
+    """
+    clock = clock or run_clock()
+    name = F.col("file_name")
+    rows = csv_lines.read_marks_csv(csv_lines.read_csv_folder(wh.spark, folder)).select(
+        F.col("line_no").alias("seq"), name.alias("batch_id"), name.alias("source_file"),
+        csv_lines.semester_of(F.concat(F.lit("exports/"), F.regexp_replace("file_name", "^exports/", ""))).alias("semester"),
+        clock_column(clock).alias("loaded_at"), *MARK_SOURCE_COLUMNS)
+    ingest(wh, hist.stamp_ingestion(rows, clock))
+    load_history(wh, order="source_file")
+    current = refresh_silver(wh, recency=["batch_id", "seq"])
+    return current.select("student_id", "semester", F.col("batch_id").alias("source_file"), "name", "total_score_100",
+                          "grade_10", "letter_grade", "attendance_ratio")
+
 
 def at_risk_model_job(spark: SparkSession, base: str) -> DataFrame:
     """Train the early-warning model on the current rows and score every row."""

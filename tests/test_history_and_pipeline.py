@@ -115,14 +115,6 @@ def test_regraded_row_leaves_no_stale_copy(spark):
     assert len(rows) == 1 and rows[0].seq == 2 and rows[0].letter_grade != first
 
 
-def test_upsert_replaces_and_never_deletes(spark):
-    schema = "student_id bigint, semester string, grade double"
-    current = spark.createDataFrame([(1, "2024-1", 5.0), (2, "2024-1", 6.0), (1, "2024-2", 7.0)], schema)
-    batch = spark.createDataFrame([(1, "2024-1", 9.0), (3, "2024-1", 4.0)], schema)
-    got = sorted(map(tuple, hist.upsert_current(current, batch).collect()))
-    assert got == [(1, "2024-1", 9.0), (1, "2024-2", 7.0), (2, "2024-1", 6.0), (3, "2024-1", 4.0)]
-
-
 def test_stamp_ingestion_adds_lineage(spark):
     row = hist.stamp_ingestion(spark.createDataFrame([mark(1, "u1", 6.0)], ROW_DDL),
                                dt.datetime(2026, 2, 3)).first()
