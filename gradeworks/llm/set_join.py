@@ -250,8 +250,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     A document's set holds its distinct ``width``-word shingles in lower case
     (A-Z), or all its words as one if it has fewer.  Documents are in one
     group if a chain of likenesses connects them.  Returns ``doc_id``,
-    ``version``, ``n_shingles`` and ``component_id`` (the group's smallest
-    doc_id) for each row.
+    ``version``, ``n_shingles``, ``component_id`` (the group's smallest
+    doc_id) and ``group_id`` (which no two groups share; null without words)
+    for each row.
 
     Missing and empty texts have no shingles and are alone.  Rows with one
     doc_id and different texts are different documents; repeated rows have
@@ -315,21 +316,22 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     missing = F.lit(-2**63)
     return grouped.join(least, "component", "left").select(
         F.nullif("doc_id", missing).alias("doc_id"), "version", F.col("n").alias("n_shingles"),
-        F.nullif(F.coalesce("component_id", "doc_id"), missing).alias("component_id"))
+        F.nullif(F.coalesce("component_id", "doc_id"), missing).alias("component_id"),
+        F.col("component").alias("group_id"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` with only the first document (by doc_id) of each group of near copies.
+    """``docs`` with only the first document (by doc_id, then text hash) of each group of near copies.
 
-    Texts without words all stay; rows repeated as a whole stay once.
+    Rows without words all stay; other rows repeated as a whole stay once.
     """
-    missing = F.lit(-2**63)
-    first = (near_copies(docs, width, percent).where("n_shingles = 0 or doc_id <=> component_id")
-             .groupBy(F.coalesce("doc_id", missing).alias("doc_id"), (F.col("n_shingles") > 0).alias("full"))
-             .agg(F.min("version").alias("version")).drop("full"))
-    return (keyed(docs.withColumn("original", F.col("text")), rest=True).join(first, ["doc_id", "version"])
-            .dropDuplicates(["doc_id", "version"])
-            .select("rest.*").withColumnRenamed("original", "text").select(*docs.columns))
+    place = F.struct(F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), "version")
+    first = (near_copies(docs, width, percent).where("n_shingles > 0")
+             .groupBy("group_id").agg(F.min(place).alias("first")).select("first.*"))
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = (keyed(docs.where(has_words), rest=True).join(first, ["doc_id", "version"])
+            .dropDuplicates(["doc_id", "version", "text"]).select("rest.*", "text").select(*docs.columns))
+    return kept.union(docs.where(~has_words))
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

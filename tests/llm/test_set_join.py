@@ -8,7 +8,7 @@ import re
 import pytest
 
 from gradeworks.llm.components import connected_components
-from gradeworks.llm.set_join import near_copies
+from gradeworks.llm.set_join import keep_one_of_each, near_copies
 
 
 def shingles(text):
@@ -60,6 +60,18 @@ def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_its_doc_id(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "pqrs")
+    rows = [(None, one), (None, two), (None, two + " end"), (7, three), (7, four), (7, four), (8, three), (9, one + " end"),
+            (None, None), (None, ""), (7, " \n"), (7, " \n")]
+    docs = spark.createDataFrame([(text, doc, 1) for doc, text in rows], "text string, doc_id long, more int").repartition(3)
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sum(r in got for r in rows[1:3]) == 1
+    assert sorted(map(str, (r for r in got if r not in rows[1:3]))) == sorted(map(str, [rows[0], *rows[3:5], *rows[8:]]))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 30)] + [(7, 7), (200, 190), (300, 300)]
     random.Random(1).shuffle(edges)
