@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeworks.llm.arrays import text_version
 from gradeworks.llm.line_repeats import remove_repeated_lines
 from gradeworks.llm.phrase_index import contamination
 from gradeworks.llm.pieces import default_model, encode_documents, load_vocabulary
@@ -39,8 +40,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit"]), "left_anti")
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit"), "version").distinct()
+    same = docs["doc_id"].eqNullSafe(hit["hit"]) & (text_version(docs["text"]) == hit["version"])
+    return docs.join(hit, same, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

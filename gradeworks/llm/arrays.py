@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
@@ -162,6 +162,11 @@ def sliced(batches: Iterator[pa.RecordBatch], size: int, column: str = "text") -
         yield pa.Table.from_batches(held)
 
 
+def text_version(text: Column) -> Column:
+    """The hash that tells texts with one doc_id apart; missing and empty texts have the same."""
+    return F.hash(F.coalesce(text, F.lit("")))
+
+
 def keyed(docs: DataFrame, rest: bool = False) -> DataFrame:
     """The columns ``doc_id``, ``version`` and ``text`` that name and hold a document.
 
@@ -173,7 +178,7 @@ def keyed(docs: DataFrame, rest: bool = False) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"),
-                       F.hash(text).alias("version"), text.alias("text"),
+                       text_version(text).alias("version"), text.alias("text"),
                        *([F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest")] if rest else []))
 
 

@@ -18,12 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeworks.llm.arrays import sliced, text_bytes, word_table, words_of
+from gradeworks.llm.arrays import sliced, text_bytes, text_version, word_table, words_of
 from gradeworks.session import materialize
 
 SHARD_BYTES = 16 << 20
 TABLE = word_table(lower=True, separators=bytes(b for b in range(128) if not chr(b).isalnum()))
-INDEX = "shard long, word binary, n int, positions array<int>, doc_ids array<long>"
+INDEX = "shard long, word binary, n int, positions array<int>, doc_ids array<long>, versions array<int>"
 MATCHES = "shard long, doc int, phrase string, start int, length int"
 
 
@@ -40,6 +40,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
+        names = ["shard", "word", "n", "positions", "doc_ids", "versions"]
         for table in sliced(batches, SHARD_BYTES):
             words = words_of(*text_bytes(table.column("text")), TABLE)
             code, known = words.coded()
@@ -48,21 +49,22 @@ def build_index(docs: DataFrame) -> DataFrame:
                                              np.argsort(code, kind="stable").astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(n), shard)), known.cast(pa.binary()), pa.array(n.astype(np.int32)), lists,
-                 pa.nulls(len(n), pa.list_(pa.int64()))], ["shard", "word", "n", "positions", "doc_ids"])
+                 pa.nulls(len(n), pa.list_(pa.int64())), pa.nulls(len(n), pa.list_(pa.int32()))], names)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard]), pa.nulls(1, pa.binary()), pa.array([0], pa.int32()),
                  pa.array([words.first.astype(np.int32)], pa.list_(pa.int32())),
-                 pa.array([table.column("doc_id").to_pylist()], pa.list_(pa.int64()))],
-                ["shard", "word", "n", "positions", "doc_ids"])
+                 pa.array([table.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                 pa.array([table.column("version").to_pylist()], pa.list_(pa.int32()))], names)
             shard += 1
 
-    return materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, INDEX), "phrase-index")
+    texts = docs.select(F.col("doc_id").cast("long"), text_version(F.col("text")).alias("version"), "text")
+    return materialize(texts.mapInArrow(index, INDEX), "phrase-index")
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
-    """Every indexed document as (shard, doc, doc_id, n_words)."""
+    """Every indexed document as (shard, doc, doc_id, version, n_words)."""
     at = F.transform("doc_ids", lambda doc_id, i: F.struct(
-        i.alias("doc"), doc_id.alias("doc_id"),
+        i.alias("doc"), doc_id.alias("doc_id"), F.get("versions", i).alias("version"),
         (F.get("positions", i + 1) - F.get("positions", i)).cast("long").alias("n_words")))
     return index.where("word is null").select("shard", F.inline(at))
 
@@ -151,9 +153,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
     """How much of each document occurs in benchmark items.
 
     An item's windows are its ``width`` consecutive words, or all its words if
-    it has fewer.  Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a
-    window's occurrence), ``n_items``, ``item_ids`` (as sorted strings) and
-    ``hits`` (start and length in words) for each row of ``docs``.
+    it has fewer.  Returns ``doc_id``, ``version`` (a hash of the text),
+    ``n_words``, ``n_hit`` (words inside a window's occurrence), ``n_items``,
+    ``item_ids`` (as sorted strings) and ``hits`` (start and length in words)
+    for each row of ``docs``.
 
     Missing and empty texts have no words, no windows and no hits.  A missing
     item_id reads as an empty string, and items with one id count once.
@@ -174,7 +177,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
              .groupBy("shard", "doc").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")))
     places = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))
     return (indexed_documents(index).join(hits.join(named, ["shard", "doc"]), ["shard", "doc"], "left")
-            .select("doc_id", "n_words",
+            .select("doc_id", "version", "n_words",
                     F.coalesce(F.size(F.array_distinct(F.flatten(places))), F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), "hits"))

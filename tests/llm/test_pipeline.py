@@ -18,3 +18,12 @@ def test_stages_keep_the_columns_and_the_last_encodes(spark, data_root):
         assert 0.5 * rows < left < rows, name
         rows = left
     assert corpus_pipeline.run(spark, folder).where("exact and n_pieces > 0").count() == rows
+
+
+def test_only_the_contaminated_text_of_a_doc_id_goes(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(None, "one text"), (None, "another"), (None, None), (5, "a third"), (6, "")]
+    docs = spark.createDataFrame([*clean, (None, f"see {passage}"), (5, passage), (5, passage)], "doc_id long, text string")
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, clean))
