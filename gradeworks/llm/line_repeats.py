@@ -15,13 +15,16 @@ from gradeworks.llm.repeats import with_repeats
 
 
 def repeated_line_windows(docs: DataFrame, width: int = 3) -> DataFrame:
-    """Windows of ``width`` lines that also start earlier, as (doc_id, version, start, windows)."""
+    """Windows of ``width`` lines that also start earlier, as (doc_id, version, start, windows).
+
+    A text with fewer lines is one window, which only equals other whole texts.
+    """
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    windows = F.transform(F.sequence(F.lit(0), F.size("lines") - width), lambda i: F.struct(
+    windows = F.transform(F.sequence(F.lit(0), F.greatest(F.size("lines") - width, F.lit(0))), lambda i: F.struct(
         i.cast("long").alias("start"), F.xxhash64(F.slice("lines", i + 1, width)).alias("hash"),
         F.hash(F.slice("lines", i + 1, width)).alias("more")))
     placed = (keyed(docs).select("doc_id", "version", lines.alias("lines"))
-              .where(F.size("lines") >= width)
+              .where(F.size("lines") > 0)
               .select("doc_id", "version", F.explode(windows).alias("window"))
               .select("doc_id", "version", "window.*"))
     place = F.struct("doc_id", "version", "start")
@@ -40,10 +43,11 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     columns of ``docs`` with the text that is left, ``n_lines`` and
     ``n_removed`` (both without blank lines) for each row.
 
-    A missing text becomes empty; one with fewer than ``width`` lines loses
-    nothing.  Rows with one doc_id and different texts are different
-    documents; a row repeated as a whole is the same document and gets the
-    same answer.  Columns named n_lines or n_removed are replaced.
+    A text with fewer than ``width`` lines loses all of them if an earlier
+    text has just the same lines, and else none.  A missing text becomes
+    empty.  Rows with one doc_id and different texts are different documents;
+    a row repeated as a whole is the same document and gets the same answer.
+    Columns named n_lines or n_removed are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
 
@@ -56,7 +60,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
                 gone = np.zeros(len(full), bool)
                 if runs.is_valid:
                     starts = runs.values.field("start").to_numpy()
-                    gone = covered(starts, np.full(len(starts), width), len(full))
+                    gone = covered(starts, np.full(len(starts), min(width, len(full))), len(full))
                 lost = set(full[gone].tolist())
                 rows.append((len(full), len(lost),
                              "\n".join(x for i, x in enumerate(lines) if i not in lost) if lost else text))

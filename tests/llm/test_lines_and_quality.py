@@ -13,13 +13,14 @@ def test_lines_removed_match_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, "\n".join(rng.choice(["a", "b", "c d", "", " "]) + str(rng.randrange(3)) * (rng.random() < 0.9)
                           for _ in range(rng.randrange(12)))) for i in range(80)]
-    rows += [(100, None), (101, ""), (102, "\n\n\n\n"), (103, "one\ntwo"), rows[4], (None, "x\ny\nz"), (104, "x\ny\nz\nq")]
+    rows += [(100, None), (101, ""), (102, "\n\n\n\n"), (103, "one\ntwo"), rows[4], (None, "x\ny\nz"), (104, "x\ny\nz\nq"),
+             (105, "one\n \ntwo"), (106, "one"), (107, "one\ntwo\nthree"), (108, "\none")]
     seen, expected = set(), {}
     for doc, text in sorted(set(rows), key=lambda r: -1 if r[0] is None else r[0]):
         lines = (text or "").split("\n")
         full = [i for i, line in enumerate(lines) if line.strip(" ")]
         gone = set()
-        for i in range(len(full) - 2):
+        for i in range(max(len(full) - 2, min(len(full), 1))):
             window = tuple(lines[j] for j in full[i: i + 3])
             if window in seen:
                 gone.update(full[i: i + 3])
@@ -29,6 +30,7 @@ def test_lines_removed_match_brute_force(spark):
     got = remove_repeated_lines(docs).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in got} == expected
+    assert [expected[doc][1] for doc in (103, 105, 106, 107, 108)] == [0, 2, 0, 0, 1]
 
 
 def test_quality_on_held_out_labels(spark, data_root):
