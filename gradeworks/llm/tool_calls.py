@@ -65,6 +65,23 @@ def argument_errors(arguments: Column, params: Column) -> Column:
             .otherwise(F.array_sort(F.concat(missing, mistyped, unknown))))
 
 
+def _by_identifier(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The first row of each identifier with their number, and every other row with why it is not linked.
+
+    Equal rows are counted, not numbered, so it does not matter which of them is the first.
+    """
+    rows = rows.select(*KEY, F.struct(*columns).alias("row"))
+    has_key = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    named = rows.where(has_key)
+    first = named.groupBy(*KEY).agg(F.min("row").alias("row"), F.count("*").alias("number"))
+    repeated = materialize(named.groupBy(*KEY).count().where("count > 1").select(*KEY), "repeated-identifiers")
+    alike = named.join(repeated, KEY).groupBy(*KEY, "row").count()
+    least = alike.groupBy(*KEY).agg(F.min("row").alias("least"))
+    others = (F.col("count") - (F.col("row") == F.col("least")).cast("int")).cast("int")
+    return first, (alike.join(least, KEY).select(*KEY, "row", F.explode(F.array_repeat(F.lit(True), others)).alias("named"))
+                   .union(rows.where(~has_key).select(*KEY, "row", F.lit(False))))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """Join calls to results by identifier, order and validate them, and write canonical JSON.
 
@@ -79,30 +96,41 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     those it builds on; a ring of calls has no depth.  ``message`` is the call
     with its result as JSON with sorted keys and no blanks.
 
-    Of calls or results with one identifier the first by position counts, and
-    the others are reported as an error.  Calls without a result and results
-    without a call are kept and reported.  Rows without an identifier cannot
-    be linked and are left out.  Other columns are ignored.
+    Of calls or results with one identifier the first by position is linked,
+    with the repetition as an error.  Each of the others is a row of its own
+    with the further error "not linked", and each row without an identifier is
+    one with the error "no identifier"; these have no depth.  Calls without a
+    result and results without a call are kept and reported.  Other columns
+    are ignored.
     """
-    call = F.struct("position", "after", "tool", "arguments")
-    calls = (calls.where("conv_id is not null and call_id is not null")
-             .groupBy(*KEY).agg(F.min(call).alias("call"), F.count("*").alias("n_calls")).select(*KEY, "call.*", "n_calls"))
-    result = F.struct("position", "content")
-    results = (results.where("conv_id is not null and call_id is not null")
-               .groupBy(*KEY).agg(F.min(result).alias("answer"), F.count("*").alias("n_results")))
-    params = schemas.groupBy("tool").agg(F.array_sort(F.collect_set(F.struct(
-        "name", "type", F.coalesce("required", F.lit(False)).alias("required")))).alias("params"))
-    linked = (calls.join(call_depths(calls), KEY).join(results, KEY, "full").join(params, "tool", "left")
-              .withColumn("parsed", F.try_parse_json("arguments")))
+    calls, other_calls = _by_identifier(calls, "position", "after", "tool", "arguments")
+    results, other_results = _by_identifier(results, "position", "content")
+    calls = calls.select(*KEY, "row.*", F.col("number").alias("n_calls"))
+    results = results.select(*KEY, F.col("row").alias("answer"), F.col("number").alias("n_results"))
     checks = [(F.col("n_calls").isNull(), "no call"), (F.col("n_results").isNull(), "no result"),
               (F.col("n_calls") > 1, "repeated call"), (F.col("n_results") > 1, "repeated result"),
               (F.col("n_calls").isNotNull() & F.col("depth").isNull(), "ring of calls"),
               (F.col("answer.position") < F.col("position"), "result before call")]
-    errors = F.concat(F.array_compact(F.array(*[F.when(test, F.lit(name)) for test, name in checks])),
-                      F.when(F.col("n_calls").isNotNull(), argument_errors(F.col("parsed"), F.col("params")))
+    linked = calls.join(call_depths(calls), KEY).join(results, KEY, "full").select(
+        *KEY, "depth", "position", "tool", "arguments", "answer", F.col("n_calls").isNotNull().alias("called"),
+        F.array_compact(F.array(*[F.when(test, F.lit(name)) for test, name in checks])).alias("faults"))
+
+    def faults(kind: str) -> Column:
+        return (F.when(F.col("named"), F.array(F.lit(f"repeated {kind}"), F.lit("not linked")))
+                .otherwise(F.array(F.lit("no identifier"))).alias("faults"))
+
+    rows = (linked
+            .unionByName(other_calls.select(*KEY, "row.position", "row.tool", "row.arguments", F.lit(True).alias("called"),
+                                            faults("call")), allowMissingColumns=True)
+            .unionByName(other_results.select(*KEY, F.col("row").alias("answer"), F.lit(False).alias("called"),
+                                              faults("result")), allowMissingColumns=True))
+    params = schemas.groupBy("tool").agg(F.array_sort(F.collect_set(F.struct(
+        "name", "type", F.coalesce("required", F.lit(False)).alias("required")))).alias("params"))
+    rows = rows.join(params, "tool", "left").withColumn("parsed", F.try_parse_json("arguments"))
+    errors = F.concat("faults", F.when(F.col("called"), argument_errors(F.col("parsed"), F.col("params")))
                       .otherwise(F.array().cast("array<string>")))
     message = F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"),
                        F.col("answer.content").alias("result"))
-    return linked.select(*KEY, "depth", F.coalesce("position", "answer.position").alias("position"), "tool",
-                         F.to_json("parsed").alias("arguments"), F.col("answer.content").alias("result"),
-                         errors.alias("errors"), F.to_json(message).alias("message"))
+    return rows.select(*KEY, "depth", F.coalesce("position", "answer.position").alias("position"), "tool",
+                       F.to_json("parsed").alias("arguments"), F.col("answer.content").alias("result"),
+                       errors.alias("errors"), F.to_json(message).alias("message"))

@@ -11,9 +11,13 @@ RESULTS = "conv_id long, position long, call_id string, content string"
 SCHEMAS = "tool string, name string, type string, required boolean"
 
 
-def linked(spark, calls, results):
+def all_rows(spark, calls, results):
     schemas = spark.createDataFrame([("add", "x", "number", True), ("add", "note", "string", False)], SCHEMAS)
-    rows = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), schemas).collect()
+    return link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), schemas).collect()
+
+
+def linked(spark, calls, results):
+    rows = [r for r in all_rows(spark, calls, results) if not {"not linked", "no identifier"} & set(r.errors)]
     assert len({(r.conv_id, r.call_id) for r in rows}) == len(rows)
     return {r.call_id: r for r in rows}
 
@@ -35,6 +39,21 @@ def test_calls_are_linked_validated_and_canonical(spark):
     assert json.loads(got["a"].message) == {"arguments": {"note": "é", "x": 1}, "id": "a", "name": "add", "result": "one"}
 
 
+def test_rows_that_cannot_be_linked_keep_their_content(spark):
+    calls = [(1, 1, "a", None, "add", '{"x":1}'), (1, 3, "a", None, "add", '{"x":2}'), (1, 3, "a", None, "add", '{"x":2}'),
+             (1, 5, "b", None, "add", '{"x":3}'), (1, 5, "b", None, "add", '{"x":3}'),
+             (1, 7, None, "a", "add", '{"x":"4"}'), (None, 7, "a", None, "add", '{"x":5}')]
+    results = [(1, 2, "a", "one"), (1, 4, "a", "two"), (1, 9, None, "three"), (None, None, None, None)]
+    got = [(r.conv_id, r.call_id, r.position, r.arguments, r.result, r.errors) for r in all_rows(spark, calls, results)]
+    again, alone = ["repeated call", "not linked"], ["no identifier"]
+    assert sorted(got, key=str) == sorted([
+        (1, "a", 1, '{"x":1}', "one", ["repeated call", "repeated result"]), (1, "a", 3, '{"x":2}', None, again),
+        (1, "a", 3, '{"x":2}', None, again), (1, "a", 4, None, "two", ["repeated result", "not linked"]),
+        (1, "b", 5, '{"x":3}', None, ["no result", "repeated call"]), (1, "b", 5, '{"x":3}', None, again),
+        (1, None, 7, '{"x":"4"}', None, [*alone, "wrong type x"]), (None, "a", 7, '{"x":5}', None, alone),
+        (1, None, 9, None, "three", alone), (None, None, None, None, None, alone)], key=str)
+
+
 def test_long_chains(spark):
     calls = [(1, 100 - i, str(i), str(i - 1), "add", "{}") for i in range(40)]
     depths = {r.call_id: r.depth for r in call_depths(spark.createDataFrame(calls, CALLS)).collect()}
