@@ -3,8 +3,8 @@
 The join is exact.  Each set's shingles are put in one order for the whole
 corpus, rarest first; two sets that are alike enough then share a shingle near
 their starts, so only those go into an index.  Places in the index carry the
-set's size and the shingle's position, which bound the overlap and let whole
-stretches of a list be skipped.
+set's size and the shingle's position, which bound the overlap of two sets: a
+pair that cannot be alike is dropped before its texts are compared.
 
 In each index list one set, the pivot, is compared with all others.  The rest
 follows from these answers: sets that are in one group need no comparison, and
