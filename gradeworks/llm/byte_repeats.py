@@ -1,4 +1,9 @@
-"""Remove long repeated byte strings with suffix and longest-previous-factor arrays."""
+"""Remove long repeated byte strings, found by ranking the strings of one width from each position.
+
+Of a longest-previous-factor array only one test is computed: whether the
+factor at a position has at least that width.  That is enough, because a longer
+repeated string consists of repeated strings of that width, which are all found.
+"""
 
 from __future__ import annotations
 
