@@ -20,16 +20,22 @@ from gradeworks.llm.set_join import keep_one_of_each
 from gradeworks.session import materialize
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Keep all columns but the text in a struct, where no name clashes with those that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("own"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     weights = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_quality(docs, weights).where("predicted = 1").select(*docs.columns)
+    good = score_quality(_apart(docs), weights).where("predicted = 1")
+    return good.select("own.*", "text").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove repeated blocks of lines, and documents of which nothing else is left."""
-    cleaned = remove_repeated_lines(docs).where("n_removed = 0 or n_removed < n_lines")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = remove_repeated_lines(_apart(docs)).where("n_removed = 0 or n_removed < n_lines")
+    return cleaned.select("own.*", "text").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
