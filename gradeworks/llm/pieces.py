@@ -22,7 +22,8 @@ from sentencepiece import SentencePieceProcessor
 
 from gradeworks.llm.arrays import binary_array, sliced, spans, text_bytes
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+PART_BYTES = 2 << 20
 MARK = "▁"  # stands for a blank in pieces
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -35,6 +36,7 @@ class Vocabulary(NamedTuple):
     matched: np.ndarray
     byte_ids: np.ndarray
     within_words: bool
+    bounds: np.ndarray  # of each matched piece: least and greatest first eight bytes, and next eight, as numbers
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -52,7 +54,10 @@ def load_vocabulary(path: str) -> Vocabulary:
     stored = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.encode() if plain[i] else b""
               for i, p in enumerate(pieces)]
     joins = any(MARK in p.lstrip(MARK) for p, own in zip(pieces, plain, strict=True) if own)
-    return Vocabulary(stored, rank, np.flatnonzero(plain), byte_ids, not joins)
+    matched = np.flatnonzero(plain)
+    bounds = np.array([[_number(part, fill) for part in (stored[i], stored[i][8:]) for fill in (b"\0", b"\xff")]
+                       for i in matched], np.uint64).reshape(-1, 4).T.copy()
+    return Vocabulary(stored, rank, matched, byte_ids, not joins, bounds)
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -63,29 +68,39 @@ def _number(piece: bytes, fill: bytes) -> int:
     return int.from_bytes(piece[:8].ljust(8, fill), "big")
 
 
+def _suffix_order(head: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``places`` sorted by the 16 bytes from each; suffixes that end within the first eight sort by these alone."""
+    places = places[np.argsort(head[places])]
+    first = head[places]
+    low, high = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+    same = np.append(False, first[1:] == first[:-1])
+    tied = np.flatnonzero((same | np.append(same[1:], False)) & ((first - low) & ~first & high == 0))
+    some = places[tied]
+    places[tied] = some[np.lexsort((head[some + 8], head[some]))]
+    return places
+
+
 def find_edges(data: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, length and id of every place of every piece, sorted by start and length."""
-    padded = np.append(data, np.zeros(16, np.uint8))
-    head = _eights(padded)
-    places = np.flatnonzero((data & 0xC0) != 0x80)
-    places = places[np.lexsort((head[places + 8], head[places]))]
-    first, second = head[places], head[places + 8]
-    pieces = [vocabulary.pieces[i] for i in vocabulary.matched]
-    low = np.searchsorted(first, np.array([_number(p, b"\0") for p in pieces], np.uint64))
-    high = np.searchsorted(first, np.array([_number(p, b"\xff") for p in pieces], np.uint64), "right")
-    size = np.array([len(p) for p in pieces])
+    head = _eights(np.append(data, np.zeros(16, np.uint8)))
+    places = _suffix_order(head, np.flatnonzero((data & 0xC0) != 0x80))
+    first = head[places]
+    least, greatest, next_least, next_greatest = vocabulary.bounds
+    low, high = np.searchsorted(first, least), np.searchsorted(first, greatest, "right")
+    size = np.array([len(vocabulary.pieces[i]) for i in vocabulary.matched])
     for i in np.flatnonzero((size > 8) & (high > low)):
-        within = second[low[i]:high[i]]
-        a, b = (np.searchsorted(within, np.uint64(_number(pieces[i][8:], fill)), side)
-                for fill, side in ((b"\0", "left"), (b"\xff", "right")))
+        within = head[places[low[i]:high[i]] + 8]
+        a, b = np.searchsorted(within, next_least[i]), np.searchsorted(within, next_greatest[i], "right")
         low[i], high[i] = low[i] + a, low[i] + b
     count = high - low
     start = places[spans(low, count)]
-    which = np.repeat(np.arange(len(pieces)), count)
+    which = np.repeat(np.arange(len(size)), count)
+    ends = np.cumsum(count)
     for i in np.flatnonzero((size > 16) & (count > 0)):
-        own = np.flatnonzero(which == i)
-        bad = [s for s in own if data[start[s]: start[s] + size[i]].tobytes() != pieces[i]]
-        which[bad] = -1
+        piece = vocabulary.pieces[vocabulary.matched[i]]
+        for place in range(ends[i] - count[i], ends[i]):
+            if data[start[place]: start[place] + size[i]].tobytes() != piece:
+                which[place] = -1
     start, which = start[which >= 0], which[which >= 0]
     order = np.argsort(start * 1024 + size[which])
     return start[order], size[which][order], vocabulary.matched[which[order]]
@@ -162,7 +177,11 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
     starts[at[:-1][at[:-1] < len(data)]] = True
     starts = np.flatnonzero(starts)
     words = binary_array(data, np.append(starts, len(data))).dictionary_encode()
-    ids, sizes = encode_words(words.dictionary, vocabulary)
+    # Words are encoded on their own, so those of a very long text go in parts.
+    part = np.cumsum(pc.binary_length(words.dictionary).to_numpy()) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+    ids, sizes = (np.concatenate(x) for x in zip(*(
+        encode_words(words.dictionary.slice(a, b - a), vocabulary) for a, b in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
     own = words.indices.to_numpy()
     ends = np.append(0, np.cumsum(sizes[own]))
     return ids[spans((np.cumsum(sizes) - sizes)[own], sizes[own])], ends[np.searchsorted(starts, at)]
