@@ -164,7 +164,7 @@ def sliced(batches: Iterator[pa.RecordBatch], size: int, column: str = "text") -
 
 def text_version(text: Column) -> Column:
     """The hash that tells texts with one doc_id apart; missing and empty texts have the same."""
-    return F.hash(F.coalesce(text, F.lit("")))
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def keyed(docs: DataFrame, rest: bool = False) -> DataFrame:

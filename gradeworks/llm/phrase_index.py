@@ -23,7 +23,7 @@ from gradeworks.session import materialize
 
 SHARD_BYTES = 16 << 20
 TABLE = word_table(lower=True, separators=bytes(b for b in range(128) if not chr(b).isalnum()))
-INDEX = "shard long, word binary, n int, positions array<int>, doc_ids array<long>, versions array<int>"
+INDEX = "shard long, word binary, n int, positions array<int>, doc_ids array<long>, versions array<long>"
 MATCHES = "shard long, doc int, phrase string, start int, length int"
 
 
@@ -49,12 +49,12 @@ def build_index(docs: DataFrame) -> DataFrame:
                                              np.argsort(code, kind="stable").astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(n), shard)), known.cast(pa.binary()), pa.array(n.astype(np.int32)), lists,
-                 pa.nulls(len(n), pa.list_(pa.int64())), pa.nulls(len(n), pa.list_(pa.int32()))], names)
+                 pa.nulls(len(n), pa.list_(pa.int64())), pa.nulls(len(n), pa.list_(pa.int64()))], names)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard]), pa.nulls(1, pa.binary()), pa.array([0], pa.int32()),
                  pa.array([words.first.astype(np.int32)], pa.list_(pa.int32())),
                  pa.array([table.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                 pa.array([table.column("version").to_pylist()], pa.list_(pa.int32()))], names)
+                 pa.array([table.column("version").to_pylist()], pa.list_(pa.int64()))], names)
             shard += 1
 
     texts = docs.select(F.col("doc_id").cast("long"), text_version(F.col("text")).alias("version"), "text")

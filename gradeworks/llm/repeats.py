@@ -22,9 +22,9 @@ from gradeworks.llm.arrays import binary_array, covered, keyed, pack, sliced, sp
 SLICE_BYTES = 8 << 20
 BUCKET_BYTES = 6 << 20
 PACKED = "bucket long, runs binary"
-FOUND = "doc_id long, version int, start long, windows long"
+FOUND = "doc_id long, version long, start long, windows long"
 PACK_LEVEL = 6
-RUN_TYPES = (np.uint32, np.int64, np.int32, np.int64, np.int64, np.int64, np.uint8)
+RUN_TYPES = (np.uint32, np.int64, np.int64, np.int64, np.int64, np.int64, np.uint8)
 
 
 class Units(NamedTuple):

@@ -28,7 +28,8 @@ from gradeworks.llm.arrays import (hashes, keyed, mixed, pack, rolled, sliced, s
 from gradeworks.llm.components import connected_components
 from gradeworks.session import materialize
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+HELD_PLACES = 1 << 20
 BUCKET_BYTES = 16 << 20
 SKETCH_BITS = 21
 SEGMENTS = 64
@@ -98,7 +99,7 @@ def _describe(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
                 pa.array(sets.ids()), pa.array(np.diff(sets.first)), sets.signatures(), pa.nulls(rows, pa.int32()),
                 pa.nulls(rows, pa.binary())], names)
         yield pa.RecordBatch.from_arrays([
-            pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int32()), pa.nulls(SEGMENTS, pa.int64()),
+            pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int64()),
             pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.list_(pa.int64())),
             pa.array(range(SEGMENTS), pa.int32()),
             pa.array([pack(part) for part in np.split(counts, SEGMENTS)], pa.binary())], names)
@@ -108,7 +109,7 @@ def _describe(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
         return pa.table({"segment": table.column("segment")[:1], "counts": pa.array([pack(total)], pa.binary())})
 
     written = materialize(docs.mapInArrow(
-        describe, "doc_id long, version int, id long, n long, signature array<long>, segment int, counts binary"), "shingle-sets")
+        describe, "doc_id long, version long, id long, n long, signature array<long>, segment int, counts binary"), "shingle-sets")
     parts = {r.segment: unpack(r.counts, np.uint32)[0]
              for r in written.where("segment is not null").select("segment", "counts")
              .groupBy("segment").applyInArrow(add, "segment int, counts binary").collect()}
@@ -123,6 +124,7 @@ def _index(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> Dat
     kinds = (np.uint64, np.int64, np.int32, np.int32)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for table in sliced(batches, SLICE_BYTES):
             sets = shingle_sets(table.column("text"), width)
             size = np.diff(sets.first)
@@ -135,14 +137,25 @@ def _index(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> Dat
             prefix = np.where(fresh & (size > 0), size - -(-percent * size // 100) + 1, 0)
             where = spans(sets.first[:-1], prefix)
             owner = text[where]
-            token, at = token[where], where - sets.first[owner]
-            bucket = (mixed(token) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
-            yield pa.RecordBatch.from_arrays([
-                pa.array([int(bucket[i[0]]) for i in parts], pa.int64()),
-                pa.array([pack(token[i], ids[owner[i]], size[owner[i]].astype(np.int32), at[i].astype(np.int32))
-                          for i in parts], pa.binary())], ["bucket", "places"])
+            held.append((token[where], ids[owner], size[owner].astype(np.int32),
+                         (where - sets.first[owner]).astype(np.int32)))
+            if sum(len(places[0]) for places in held) > HELD_PLACES:
+                yield dealt(held)
+                held = []
+        if held:
+            yield dealt(held)
+
+    def dealt(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        """The places by bucket; those of equal sets go once."""
+        token, ids, n, at = (np.concatenate(x) for x in zip(*held, strict=True))
+        bucket = (mixed(token) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((ids, token, bucket))
+        token, ids, n, at, bucket = (x[order] for x in (token, ids, n, at, bucket))
+        new = np.flatnonzero(np.append(True, (token[1:] != token[:-1]) | (ids[1:] != ids[:-1]))[: len(token)])
+        parts = np.split(new, np.flatnonzero(np.diff(bucket[new])) + 1) if len(new) else []
+        return pa.RecordBatch.from_arrays([
+            pa.array([int(bucket[i[0]]) for i in parts], pa.int64()),
+            pa.array([pack(token[i], ids[i], n[i], at[i]) for i in parts], pa.binary())], ["bucket", "places"])
 
     def gather(table: pa.Table) -> pa.Table:
         token, ids, n, at = unpack_all(table.column("places").to_pylist(), *kinds)
@@ -176,6 +189,21 @@ def _may_be_alike(n: Column, at: Column, m: Column, to: Column, percent: int) ->
     return _alike(F.least(n - at, m - to), n, m, percent)
 
 
+def _block(size: Column) -> Column:
+    """Sets with sizes within about 15 percent share a block."""
+    return F.floor(F.log(size.cast("double")) / F.log(F.lit(1.155))).cast("int")
+
+
+def _reached_blocks(n: Column, at: Column, percent: int) -> Column:
+    """The blocks that may hold a partner of the same or greater size for a shingle at place ``at``.
+
+    What is left of the set from there on bounds the overlap, and with it the
+    partner's size: the later the place, the fewer blocks are visited.
+    """
+    most = F.floor((n - at) * F.lit((100 + percent) / percent) + 1e-6) - n
+    return F.when(most >= n, F.sequence(_block(n), _block(most))).otherwise(F.array().cast("array<int>"))
+
+
 def _unlike_bits(one: Column, two: Column) -> Column:
     """In how many bits two signatures differ; one may be twice as long as the other."""
     def halved(signature: Column) -> Column:
@@ -295,15 +323,18 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     signatures = (sets.join(placed.select("id").distinct(), "id", "left_semi")
                   .groupBy("id").agg(F.any_value("signature").alias("signature")))
     placed = placed.join(signatures, "id")
-    x, y = placed.alias("x"), placed.alias("y")
+    # Lists are cut into blocks by size, and a set visits only those that may hold a partner.
+    x = placed.withColumn("reached", F.explode(_reached_blocks(n, at, percent))).alias("x")
+    y = placed.withColumn("block", _block(n)).alias("y")
     known = [F.col(f"{s}.overlap") for s in "xy"]
     size = [F.col(f"{s}.n") for s in "xy"]
     most = F.least(*known) + F.least(size[0] - known[0], size[1] - known[1])
     quick = (_may_be_alike(size[0], F.col("x.at"), size[1], F.col("y.at"), percent)
              & F.coalesce(_alike(most, *size, percent), F.lit(True)))
     shared = (size[0].cast("long") + size[1] - _unlike_bits(F.col("x.signature"), F.col("y.signature"))) / 2
-    still = (x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.id") < F.col("y.id"))
-                    & (F.col("x.component") != F.col("y.component"))
+    after = F.struct(size[1], F.col("y.id")) > F.struct(size[0], F.col("x.id"))
+    still = (x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.reached") == F.col("y.block"))
+                    & after & (F.col("x.component") != F.col("y.component"))
                     & F.when(quick, _alike(shared, *size, percent)).otherwise(F.lit(False)))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), size[0].alias("a_n"), size[1].alias("b_n"))
              .distinct())
