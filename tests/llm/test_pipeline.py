@@ -27,3 +27,13 @@ def test_only_the_contaminated_text_of_a_doc_id_goes(spark, tmp_path):
     docs = spark.createDataFrame([*clean, (None, f"see {passage}"), (5, passage), (5, passage)], "doc_id long, text string")
     left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert sorted(map(str, map(tuple, left))) == sorted(map(str, clean))
+
+
+def test_stages_return_the_documents_own_columns(spark, tmp_path):
+    lines = "\n".join(f"line {i} of a plain text" for i in range(5))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(1, lines, 0.25, 7, "kept"), (2, lines + "\nlast", 0.5, 8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double, n_removed int, own string")
+    assert sorted(corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path)).collect()) == sorted(docs.collect())
+    got = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).drop("n_chars")
+    assert sorted(map(tuple, got.collect())) == [rows[0], (2, "last", *rows[1][2:])]
