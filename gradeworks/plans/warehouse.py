@@ -8,30 +8,31 @@ rerun on its own.  Tables live under one root folder:
 * ``bronze``: the append-only version history, partitioned by semester and
   load date;
 * ``silver``: the current graded row per student and semester, partitioned
-  by semester, version and letter grade.  A refresh writes a new version of
-  the semesters whose history grew and then names it in ``silver_versions``;
-  readers see only the named versions, so no stale copy of a regraded row
-  shows and a stopped refresh changes nothing;
+  by semester and letter grade.  A refresh adds only rows that changed; a key's
+  newest row counts, so no stale copy of a regraded row shows.  When changes
+  make up a good part of the table, it is written anew without old rows;
 * ``student_summary``, ``cohort_analytics``, ``attendance_analytics`` and
   ``ml_features``: reporting tables, replaced whole;
 * ``run_log``: one appended row per pipeline run.
+
+A table's files count once a commit names them (see ``sources.stored_tables``),
+so a run that stopped anywhere is completed by running it again.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeworks.operators import history as hist
 from gradeworks.operators import marts
-from gradeworks.operators.grading import SILVER_COLUMNS, silver_grades
+from gradeworks.operators.grading import silver_grades
 from gradeworks.operators.validation import split_valid, validate_marks
+from gradeworks.sources.stored_tables import StoredTables
 
 GOLD_TABLES = ["student_summary", "cohort_analytics", "attendance_analytics", "ml_features"]
 STAGES = ["marks_ingest", "bronze_history_load", "silver_refresh", "gold_refresh"]
@@ -48,56 +49,20 @@ RUN_LOG_DDL = ("run_id string, run_mode string, pipeline_status string, "
                "total_duration double, run_timestamp timestamp")
 
 
-@dataclass
-class Warehouse:
-    """Where the warehouse tables live, and how they are read and written.
-
-    Partitioned writes first rebalance rows by the partition columns: small
-    partitions get one file each, and adaptive execution splits a large one
-    over as many tasks as its size needs.
-    """
-
-    spark: SparkSession
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+class Warehouse(StoredTables):
+    """The warehouse tables below one root folder."""
 
-    def read(self, name: str) -> DataFrame:
-        if not self.exists(name):
-            raise FileNotFoundError(f"warehouse table {name!r} has not been written yet")
-        table = self.spark.read.parquet(self.path(name))
-        return self._current_versions(table) if name == "silver" else table
+    def read(self, name: str, folders: Sequence[str] | None = None, folder_column: str | None = None) -> DataFrame:
+        if name != "silver" or folders or folder_column or len(self._changes()) < 2:
+            return super().read(name, folders, folder_column)
+        table = super().read(name, folder_column="_change")
+        newest = Window.partitionBy(*hist.KEY_COLUMNS).orderBy(F.desc("_change"))
+        return table.withColumn("_rank", F.row_number().over(newest)).filter("_rank = 1").drop("_rank", "_change")
 
-    def _current_versions(self, silver: DataFrame) -> DataFrame:
-        # One row per semester, so the table is always small.
-        named = F.broadcast(self.silver_versions().select(F.col("semester").alias("_of"), F.col("version").alias("_named")))
-        return silver.join(named, silver["semester"].eqNullSafe(named["_of"]) & (silver["version"] == named["_named"]),
-                           "left_semi").select(*SILVER_COLUMNS)
-
-    def silver_versions(self) -> DataFrame:
-        """Per semester, the current version with the history rows it covers and the rows it keeps."""
-        log = self.spark.read.parquet(self.path("silver_versions"))
-        return log.groupBy("semester").agg(F.max(F.struct("version", "history_rows", "rows_kept")).alias("_v")) \
-            .select("semester", "_v.*")
-
-    def _writer(self, df: DataFrame, mode: str, partition_by: Sequence[str]):
-        if not partition_by:
-            return df.write.mode(mode)
-        return df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
-
-    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace a table whole, schema included."""
-        self._writer(df, "overwrite", partition_by).parquet(self.path(name))
-
-    def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        self._writer(df, "append", partition_by).parquet(self.path(name))
+    def _changes(self) -> list[int]:
+        """The rows of each refresh since the current table was last written whole."""
+        commit = self.last_commit("silver")
+        return list(commit.rows.values()) if commit else []
 
 
 # --------------------------------------------------------------------- stages
@@ -113,8 +78,7 @@ def ingest(wh: Warehouse, marks: DataFrame, uploads: Sequence[str] | None = None
     valid, invalid = split_valid(annotated)
     wh.replace(valid, "staging")
     wh.replace(invalid, "quarantine")
-    # Counting the written tables reads only Parquet footers.
-    summary = summary_row(wh.spark, wh.read("staging").count(), wh.read("quarantine").count())
+    summary = summary_row(wh.spark, wh.rows("staging"), wh.rows("quarantine"))
     wh.replace(summary, "validation_summary")
     return summary
 
@@ -162,30 +126,33 @@ def load_history(wh: Warehouse, order: str = "seq") -> DataFrame:
 def refresh_silver(wh: Warehouse, recency: list[str] | None = None) -> DataFrame:
     """Bring the current graded table up to date with the history.
 
-    Only semesters whose history grew since their last refresh are read and
-    written, each whole: every key ever loaded keeps its newest version, by
-    ``recency``.  The new version counts once ``silver_versions`` names it.
+    Only history that no refresh has covered yet is read.  Of each key there, the
+    newest row by ``recency`` is graded and written if it is newer than the
+    key's current row, so a small load writes few rows.  No key is ever removed.
     """
-    history = wh.read("bronze").select(*hist.HISTORY_COLUMNS)
-    # The history is partitioned by semester and only appended to, so row counts tell what is new.
-    rows = {r["semester"]: r["count"] for r in history.groupBy("semester").count().collect()}
-    known = {r.semester: r for r in wh.silver_versions().collect()} if wh.exists("silver_versions") else {}
-    grown = [s for s, n in rows.items() if s not in known or known[s].history_rows != n]
-    if grown:
-        number = max((int(r.version.split("-")[0]) for r in known.values()), default=0) + 1
-        version = f"{number:010d}-{uuid.uuid4().hex}"
-        silver = silver_grades(hist.latest_per_key(history.filter(_is_among("semester", grown)), recency))
-        wh.append(silver.withColumn("version", F.lit(version)), "silver",
-                  partition_by=["semester", "version", "letter_grade"])
-        written = wh.spark.read.parquet(wh.path("silver")).filter(F.col("version") == version)
-        kept = {r["semester"]: r["count"] for r in written.groupBy("semester").count().collect()}
-        log = wh.spark.createDataFrame([(s, version, rows[s], kept[s]) for s in grown],
-                                       "semester string, version string, history_rows long, rows_kept long")
-        wh.append(log.coalesce(1), "silver_versions")
-    stats = wh.silver_versions().agg(F.sum(F.col("history_rows") - F.col("rows_kept")).alias("rows_removed"),
-                                     F.sum("rows_kept").alias("rows_kept"))
-    wh.replace(stats, "silver_dedup_stats")
-    return wh.read("silver")
+    recency = recency or hist.RECENCY
+    history, current = wh.last_commit("bronze"), wh.last_commit("silver")
+    if history is None:
+        raise FileNotFoundError("the history has not been loaded yet")
+    covered = current.note if current else []
+    fresh = [folder for folder in history.rows if folder not in covered]
+    if fresh or current is None:
+        changed = hist.latest_per_key(wh.read("bronze", fresh), recency)
+        if current:
+            semesters = [r[0] for r in changed.select("semester").distinct().collect()]
+            known = wh.read("silver").filter(_is_among("semester", semesters)).select(
+                *[F.col(k).alias(f"_{k}") for k in hist.KEY_COLUMNS], F.struct(*recency).alias("_recency"))
+            same = [changed[k].eqNullSafe(known[f"_{k}"]) for k in hist.KEY_COLUMNS]
+            changed = changed.join(known, [*same, known["_recency"] >= F.struct(*[changed[c] for c in recency])], "left_anti")
+        wh.append(silver_grades(changed), "silver", ["semester", "letter_grade"], note=list(history.rows))
+        whole, *changes = wh._changes()
+        if 2 * sum(changes) > whole:
+            wh.replace(wh.read("silver"), "silver", ["semester", "letter_grade"], note=list(history.rows))
+    silver = wh.read("silver")
+    kept = silver.count()
+    wh.replace(wh.spark.createDataFrame([(wh.rows("bronze") - kept, kept)], "rows_removed long, rows_kept long"),
+               "silver_dedup_stats")
+    return silver
 
 
 def refresh_gold(wh: Warehouse, clock: datetime) -> DataFrame:
@@ -201,7 +168,7 @@ def refresh_gold(wh: Warehouse, clock: datetime) -> DataFrame:
     counts = []
     for name in GOLD_TABLES:
         wh.replace(builders[name](silver), name)
-        counts.append((name, wh.read(name).count()))
+        counts.append((name, wh.rows(name)))
     return wh.spark.createDataFrame(counts, "table_name string, row_count long")
 
 

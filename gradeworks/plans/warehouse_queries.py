@@ -312,7 +312,7 @@ def csv_marks_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse(spark, work_dir(spark, "csv_marks_ingest"))
     wh.replace(valid.select("file_name", "line_no", "semester", *MARK_SOURCE_COLUMNS), "staging")
     wh.replace(invalid, "quarantine")
-    wh.replace(summary_row(spark, wh.read("staging").count(), wh.read("quarantine").count()),
+    wh.replace(summary_row(spark, wh.rows("staging"), wh.rows("quarantine")),
                "validation_summary")
     return wh.read("staging")
 

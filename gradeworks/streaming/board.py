@@ -1,9 +1,8 @@
 """Every student's latest result, kept current by a stream of score events.
 
-Each micro-batch writes the events it brings for the first time and a new
-version of the board, both under the batch's number.  A batch repeated after a
-stop reads only earlier numbers and replaces its own output, so no event is
-lost or counted twice.  Events never expire: late ones count like others.
+Each micro-batch stores the events it brings for the first time and then the
+board with them, and notes its number with both.  A batch repeated after a stop
+does only what is not noted yet, so no event is lost or counted twice.  Events never expire: late ones count like others.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeworks.plans.warehouse import Warehouse
+from gradeworks.sources.stored_tables import StoredTables
 from gradeworks.sources.tables import stream_table
 from gradeworks.streaming.outbox import StreamPaths
 
@@ -28,20 +27,23 @@ def usable_results(events: DataFrame) -> DataFrame:
 
 
 def _merge(batch: DataFrame, number: int, root: str) -> None:
-    """Write the board after ``batch``: the board before it, and the events not seen before."""
-    store = Warehouse(batch.sparkSession, root)
-    fresh = batch.dropDuplicates(["event_id"])
-    if store.exists("seen"):
-        seen = store.read("seen").filter(F.col("batch") < number).select("event_id")
-        fresh = fresh.join(seen, "event_id", "left_anti")
-    store.replace(fresh, f"seen/batch={number}")
-    fresh = store.read(f"seen/batch={number}").select(
-        "student_id", F.struct("ts", "event_id", "total_score", "grade", "pass_fail").alias("latest"),
-        F.lit(1).cast("long").alias("results"))
-    if number > 0:
-        fresh = fresh.unionByName(store.read(f"board/batch={number - 1}"))
-    store.replace(fresh.groupBy("student_id").agg(F.max("latest").alias("latest"), F.sum("results").alias("results")),
-                  f"board/batch={number}")
+    """Add the events of ``batch`` that were not seen before to the board; a repeated batch adds nothing."""
+    store = StoredTables(batch.sparkSession, root)
+    seen, board = store.last_commit("seen"), store.last_commit("board")
+    if seen is None or seen.note < number:
+        fresh = batch.dropDuplicates(["event_id"])
+        if seen:
+            fresh = fresh.join(store.read("seen").select("event_id"), "event_id", "left_anti")
+        store.append(fresh, "seen", note=number)
+    if board is None or board.note < number:
+        newest = list(store.last_commit("seen").rows)[-1]
+        rows = store.read("seen", [newest]).select(
+            "student_id", F.struct("ts", "event_id", "total_score", "grade", "pass_fail").alias("latest"),
+            F.lit(1).cast("long").alias("results"))
+        if board:
+            rows = rows.unionByName(store.read("board"))
+        store.replace(rows.groupBy("student_id").agg(F.max("latest").alias("latest"), F.sum("results").alias("results")),
+                      "board", note=number)
 
 
 def run_result_board(spark: SparkSession, base: str, paths: StreamPaths,
@@ -51,10 +53,6 @@ def run_result_board(spark: SparkSession, base: str, paths: StreamPaths,
     events = usable_results(stream_table(spark, base, "score_events", max_files_per_trigger))
     (events.writeStream.foreachBatch(lambda batch, number: _merge(batch, number, root))
      .option("checkpointLocation", paths.checkpoint("results")).trigger(availableNow=True).start().awaitTermination())
-    store = Warehouse(spark, root)
-    if store.exists("board"):
-        last = store.read("board").agg(F.max("batch")).first()[0]
-        board = spark.createDataFrame([], BOARD_DDL) if last is None else store.read(f"board/batch={last}")
-    else:
-        board = spark.createDataFrame([], BOARD_DDL)
+    store = StoredTables(spark, root)
+    board = store.read("board") if store.exists("board") else spark.createDataFrame([], BOARD_DDL)
     return board.select("student_id", *[F.col(f"latest.{c}").alias(c) for c in RESULT_COLUMNS], "results")

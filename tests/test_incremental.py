@@ -6,13 +6,16 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gradeworks.operators.ordered import sum_before
 from gradeworks.operators.records import apply_roster_changes
 from gradeworks.plans import warehouse_queries as jobs
-from gradeworks.plans.warehouse import Warehouse, run_pipeline
+from gradeworks.plans.warehouse import GOLD_TABLES, Warehouse, run_pipeline
 from gradeworks.sources.csv_lines import read_csv_folder
+from gradeworks.sources.stored_tables import StoredTables
 from gradeworks.sources.tables import MARK_SOURCE_COLUMNS
 from gradeworks.streaming.board import run_result_board
 from gradeworks.streaming.outbox import StreamPaths
@@ -27,21 +30,58 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_refresh_writes_only_grown_semesters(spark):
-    first = [mark(1, "u1", 6.0), mark(2, "u1", 6.0, semester="2024-2")]
-    second = [mark(3, "u2", 10.0, hours=4)]
+def test_refresh_writes_only_changed_rows(spark):
+    first = [mark(i, "u1", 6.0, student=i) for i in range(1, 9)] + [mark(9, "u1", 6.0, semester="02024"), mark(10, "u1", 6.0, semester="2024")]
     wh = Warehouse(spark, folder() + "/wh")
     run_pipeline(wh, spark.createDataFrame(first, ROW_DDL), "a", "full")
-    before = {r.semester: r.version for r in wh.silver_versions().collect()}
+    # Of three rows one is a correction, one a new student and one is older than what is known.
+    second = [mark(11, "u2", 10.0, student=1, hours=4), mark(12, "u2", 5.0, student=20, hours=4), mark(13, "u3", 9.0, student=2, hours=-4)]
     run_pipeline(wh, spark.createDataFrame(second, ROW_DDL), "b", "full")
-    after = {r.semester: r.version for r in wh.silver_versions().collect()}
-    assert after["2024-2"] == before["2024-2"] and after["2024-1"] > before["2024-1"]
-    assert sorted((r.semester, r.seq) for r in wh.read("silver").collect()) == [("2024-1", 3), ("2024-2", 2)]
-    assert tuple(wh.read("silver_dedup_stats").first()) == (1, 2)
-    # A refresh that stopped before its version was named leaves rows that nobody sees.
-    wh.append(wh.read("silver").withColumn("version", F.lit("0000000009-stopped")), "silver",
-              partition_by=["semester", "version", "letter_grade"])
-    assert wh.read("silver").count() == 2
+    assert list(wh.last_commit("silver").rows.values()) == [10, 2]
+    want = {(1, "2024-1"): 11, (20, "2024-1"): 12, (7, "02024"): 9, (7, "2024"): 10, **{(i, "2024-1"): i for i in range(2, 9)}}
+    assert {(r.student_id, r.semester): r.seq for r in wh.read("silver").collect()} == want
+    assert tuple(wh.read("silver_dedup_stats").first()) == (2, 11)
+    # Many corrections are merged into the table at once.
+    third = [mark(20 + i, "u4", 3.0, student=i, hours=9) for i in range(1, 9)]
+    run_pipeline(wh, spark.createDataFrame(third, ROW_DDL), "c", "full")
+    assert list(wh.last_commit("silver").rows.values()) == [11]
+    assert {(r.student_id, r.semester): r.seq for r in wh.read("silver").collect()} == {
+        **want, **{(i, "2024-1"): 20 + i for i in range(1, 9)}}
+
+
+class Stop(BaseException):
+    """Ends a run as if its process had been killed."""
+
+
+def stop_at(monkeypatch, number: int, error: type[BaseException] = Stop) -> None:
+    """Stop before the commit with this number, counted from now."""
+    commits = iter(range(1, 1000))
+
+    def commit(self, name, content, plain=StoredTables.commit):
+        if next(commits) == number:
+            raise error
+        plain(self, name, content)
+
+    monkeypatch.setattr(StoredTables, "commit", commit)
+
+
+def test_stops_at_any_write_leave_the_tables_of_one_run(spark, monkeypatch):
+    rows = spark.createDataFrame([mark(1, "u1", 6.0), mark(2, "u1", 11.0, student=9), mark(3, "u2", 7.0, hours=3)], ROW_DDL)
+    clock = dt.datetime(2026, 1, 1)
+    clean, stopped = Warehouse(spark, folder() + "/wh"), Warehouse(spark, folder() + "/wh")
+    run_pipeline(clean, rows, "a", clock=clock)
+    # A killed first write leaves such folders.
+    tables = ["staging", "quarantine", "validation_summary", "bronze", "silver", "silver_dedup_stats", *GOLD_TABLES, "run_log"]
+    for table in tables:
+        Path(stopped.path(table), "data", "_folder=0000000001-x", "_temporary", "0").mkdir(parents=True)
+    for number in (1, 4, 5, 8):  # the first staging, history, current and reporting tables
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_at(patch, number)
+            run_pipeline(stopped, rows, "a", clock=clock)
+    run_pipeline(stopped, rows, "a", clock=clock)
+    for table in tables[:-1]:
+        assert rows_of(stopped.read(table)) == rows_of(clean.read(table)), table
+    assert stopped.read("run_log").count() == 1
 
 
 def test_grade_changes_replay_uploads_one_by_one(spark):
@@ -106,7 +146,7 @@ def test_lines_are_numbered_across_blocks(spark):
     assert len(lines) == 2998 and all(r.line == f"row {r.line_no}" for r in lines)
 
 
-def test_result_board_across_restart(spark):
+def test_result_board_across_restart(spark, monkeypatch):
     ddl = "event_id long, ts timestamp, student_id string, total_score double, grade string, pass_fail string"
     base, paths = folder(), StreamPaths(folder())
     day = [dt.datetime(2025, 1, d) for d in range(1, 9)]
@@ -116,6 +156,10 @@ def test_result_board_across_restart(spark):
 
     # Made-up events: padded ids, a late one, a repeated one, and two that do not count.
     send((1, day[3], " 0100", 70.0, "B", "PASS"), (2, day[1], "7", 50.0, "D", "PASS"), (3, day[5], "x1", 1.0, "F", "FAIL"))
+    for number in (1, 2):  # stop before the first events, then before the first board, are stored
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            stop_at(patch, number, ValueError)
+            run_result_board(spark, base, paths)
     run_result_board(spark, base, paths)
     send((4, day[2], "100", 90.0, "A", "PASS"), (1, day[3], " 0100", 70.0, "B", "PASS"), (5, day[1], "7 ", 60.0, "C", "PASS"))
     send((6, day[7], "7", None, "C", "PASS"), (4, day[2], "100", 90.0, "A", "PASS"))
