@@ -301,6 +301,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     long_lists = lists.where("size > 2")
     for turn in range(CHALLENGES):
         placed = _with_groups(long_lists, groups)
+        if turn == 0:
+            # Groups only grow, so lists that one group fills are settled for good.
+            placed = materialize(placed.select("list", "id", "n", "at", "pivot", "component"), "open-lists")
+            long_lists = placed.drop("component")
         main = groups.select(F.col("node").alias("pivot"), F.col("component").alias("main"))
         choice = F.struct(F.col("component") != F.coalesce("main", "pivot"),
                           F.xxhash64("id", F.col("list") % CHALLENGERS, F.lit(turn)))
