@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gradeworks.llm.arrays import binary_array, covered, keyed, pack, sliced, spans, text_bytes, text_size, unpack_all
 
 SLICE_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 BUCKET_BYTES = 6 << 20
 PACKED = "bucket long, runs binary"
 FOUND = "doc_id long, version long, start long, windows long"
@@ -60,26 +61,34 @@ def minimiser_runs(grams: np.ndarray, first: np.ndarray, width: int,
     return starts, counts, grams[(key[starts] & low).astype(np.int64)]
 
 
-def _pack_runs(table: pa.Table, cut: Callable[[np.ndarray, np.ndarray], Units], width: int, gram: int,
-               buckets: int, first_stays: bool) -> pa.RecordBatch | None:
+def _runs_of(table: pa.Table, cut: Callable[[np.ndarray, np.ndarray], Units], width: int,
+             gram: int) -> tuple[np.ndarray, list[bytes]] | None:
+    """The doc_id, version, start, windows, minimiser and size of each run in a part of a slice, and its string."""
     units = cut(*text_bytes(table.column("text")))
     if len(units.grams) < width:
         return None
     starts, counts, minimisers = minimiser_runs(units.grams, units.first, width, gram)
-    if not len(starts):
-        return None
     text = np.searchsorted(units.first, starts, "right") - 1
-    doc = table.column("doc_id").to_numpy()[text]
-    version = table.column("version").to_numpy()[text]
-    begin = starts - units.first[text]
     lo, hi = units.at[starts], units.at[starts + counts + width - 1]
+    raw = units.data.tobytes()
+    return (np.stack([table.column("doc_id").to_numpy()[text], table.column("version").to_numpy()[text],
+                      starts - units.first[text], counts, minimisers.view(np.int64), hi - lo]),
+            [raw[a:b] for a, b in zip(lo.tolist(), hi.tolist(), strict=True)])
+
+
+def _pack_runs(table: pa.Table, cut: Callable[[np.ndarray, np.ndarray], Units], width: int, gram: int,
+               buckets: int, first_stays: bool) -> pa.RecordBatch | None:
+    parts = [part for piece in sliced(iter(table.to_batches()), PART_BYTES) if (part := _runs_of(piece, cut, width, gram))]
+    fields = np.concatenate([runs for runs, _ in parts], axis=1) if parts else np.zeros((6, 0), np.int64)
+    if not fields.size:
+        return None
+    strings = [string for _, own in parts for string in own]
 
     # Runs that repeat within the slice travel once, with the first place they have.
-    order = np.lexsort((begin, version, doc))
-    doc, version, begin, count, minimiser, lo, hi = (
-        x[order] for x in (doc, version, begin, counts, minimisers, lo, hi))
-    raw = units.data.tobytes()
-    strings = [raw[a:b] for a, b in zip(lo.tolist(), hi.tolist(), strict=True)]
+    order = np.lexsort(fields[2::-1])
+    doc, version, begin, count, minimiser, length = fields[:, order]
+    minimiser = minimiser.view(np.uint64)
+    strings = [strings[i] for i in order.tolist()]
     known = pa.array(strings, pa.large_binary()).dictionary_encode().indices.to_numpy()
     _, at, which = np.unique(known, return_index=True, return_inverse=True)
     first = at[which]
@@ -87,7 +96,7 @@ def _pack_runs(table: pa.Table, cut: Callable[[np.ndarray, np.ndarray], Units],
     settled = np.flatnonzero(later if first_stays else np.isin(which, which[later]))
 
     def packed(i: np.ndarray, data: bytes) -> bytes:
-        size = (hi - lo)[i] if data else i[:0]
+        size = length[i] if data else i[:0]
         return pack(minimiser[i].astype(np.uint32), doc[i], version[i], begin[i], count[i], size,
                     np.frombuffer(data, np.uint8), level=PACK_LEVEL)
 
