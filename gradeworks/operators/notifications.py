@@ -201,14 +201,14 @@ def read_receipt_counts(before: DataFrame, after: DataFrame, requests: DataFrame
 def notification_inbox(notifications: DataFrame, unread_only: bool = False) -> DataFrame:
     """Each recipient's messages newest first, with inbox and unread totals.
 
-    Positions are computed per recipient and day, then offset by the
-    recipient's counts of newer days, so a recipient with a large share of
-    the outbox does not land in one task.
+    Positions are computed per recipient and hour, then offset by the
+    recipient's counts of newer hours, so neither a recipient with a large share
+    of the outbox nor one busy day lands in one task.
     """
     rows = notifications
     if unread_only:
         rows = rows.filter(F.col("is_read") == F.lit(False))
-    ranked = position_in_key(rows, ["recipient_id"], F.to_date("created_at"),
+    ranked = position_in_key(rows, ["recipient_id"], F.date_trunc("hour", "created_at"),
                              [F.desc_nulls_last("created_at"), F.desc("id")], "inbox_position")
     totals = notifications.groupBy("recipient_id").agg(
         F.count(F.lit(1)).alias("inbox_total"),
