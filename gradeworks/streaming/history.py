@@ -1,16 +1,15 @@
 """The mark history fed by a stream of uploads.
 
-The stream validates each arriving row, sends failures to a quarantine
-sink and appends the fingerprinted valid rows to a landing log.  Both
-sinks are exactly-once file sinks with their own checkpoints, so a stop
-and restart neither loses nor repeats a row, and the log is only ever
-appended.
-
-The history is a function of the whole log: for every (business key,
-content hash) pair, the rows of the first upload (by its smallest seq)
-that holds it.  Deriving it from the log, rather than deciding row by row
-as rows arrive, makes the result independent of how uploads are split
-into micro-batches and of the order in which their parts arrive.
+The stream validates each arriving row and sends failures to a quarantine
+sink.  Every micro-batch then appends the valid rows to a log and its changes to
+the history: the rows that now belong to it and, should an earlier upload
+turn up late, a mark for the versions that another upload no longer holds.
+Nothing is ever rewritten, and reading the history only leaves marked rows out.
+
+For every (business key, content hash) pair the history holds the rows of the
+first upload (by its smallest seq) that brought it, as if all uploads had been
+loaded in that order.  How uploads are split into micro-batches, and in
+which order their parts arrive, makes no difference.
 """
 
 from __future__ import annotations
@@ -20,22 +19,85 @@ from pyspark.sql import functions as F
 
 from gradeworks.operators import history as hist
 from gradeworks.operators.validation import validate_marks
+from gradeworks.sources.stored_tables import StoredTables
 from gradeworks.sources.tables import stream_table
 from gradeworks.streaming.outbox import StreamPaths, run_to_sink
 
+HOLDING = [*hist.VERSION_COLUMNS, "batch_id"]
+
+
+def history_changes(log: DataFrame, uploads: DataFrame, arrival: int) -> DataFrame:
+    """What the history gains and loses with the log's rows of number ``arrival``.
+
+    ``uploads`` has the smallest seq that each arrival brought of an upload.
+    Only versions in the new rows, or in uploads that turn out to be earlier than
+    they seemed, can change hands; the log's wide columns are read for those
+    rows alone.
+    """
+    older = F.col("arrival") < arrival
+    order = uploads.groupBy("batch_id").agg(
+        F.min("first_seq").alias("now"), F.min(F.when(older, F.col("first_seq"))).alias("before"),
+        F.bool_or(older).alias("known"))
+    moved = order.where(F.col("known") & F.coalesce(F.col("now") < F.col("before"), F.col("now").isNotNull()))
+    rows = log.where(~older).unionByName(log.where(older).join(moved, "batch_id", "left_semi"))
+
+    touched = rows.select(*hist.VERSION_COLUMNS).distinct()
+    holders = log.join(touched, hist.VERSION_COLUMNS, "left_semi").groupBy(*HOLDING) \
+        .agg(F.min("arrival").alias("arrival")).join(order, "batch_id") \
+        .withColumn("before", F.when(older, F.col("before")))
+    first = holders.groupBy(*hist.VERSION_COLUMNS).agg(
+        F.min("now").alias("first_now"), F.min("before").alias("first_before"))
+    judged = holders.join(first, hist.VERSION_COLUMNS).select(
+        *HOLDING, F.coalesce(F.col("now") == F.col("first_now"), F.lit(False)).alias("holds"),
+        F.coalesce(F.col("before") == F.col("first_before"), F.lit(False)).alias("held"))
+
+    gained = rows.join(judged.where("holds"), HOLDING).where(~older | ~F.col("held"))
+    lost = judged.where("held and not holds").select(*HOLDING, F.lit(True).alias("lost"))
+    changes = hist.stamp_batch(gained).select(*hist.HISTORY_COLUMNS, F.lit(False).alias("lost"))
+    return changes.unionByName(lost, allowMissingColumns=True).withColumn("arrival", F.lit(arrival).cast("long"))
+
+
+def store_arrival(valid: DataFrame, number: int, root: str) -> None:
+    """Add the fingerprinted rows of one micro-batch to the tables below ``root``.
+
+    Each table notes the number of its last micro-batch, so a micro-batch that
+    is repeated after a stop does only what is still missing.
+    """
+    store = StoredTables(valid.sparkSession, root)
+
+    def lacks(table: str) -> bool:
+        last = store.last_commit(table)
+        return last is None or last.note < number
+
+    if lacks("log"):
+        store.append(valid.withColumn("arrival", F.lit(number).cast("long")), "log", note=number)
+    if lacks("uploads"):
+        newest = list(store.last_commit("log").rows)[-1]
+        brought = store.read("log", [newest]).groupBy("batch_id", "arrival").agg(F.min("seq").alias("first_seq"))
+        store.append(brought, "uploads", note=number)
+    if lacks("history"):
+        store.append(history_changes(store.read("log"), store.read("uploads"), number), "history", ["lost"], note=number)
+
+
+def stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """The version history as of the last micro-batch."""
+    changes = StoredTables(spark, root).read("history")
+    lost = changes.where("lost").select(*[F.col(c).alias(f"_{c}") for c in [*HOLDING, "arrival"]])
+    same = [F.col(c) == F.col(f"_{c}") for c in HOLDING]
+    return changes.where("not lost").join(lost, [*same, F.col("arrival") < F.col("_arrival")], "left_anti") \
+        .select(*hist.HISTORY_COLUMNS)
+
 
 def run_history_stream(spark: SparkSession, base: str, paths: StreamPaths,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed every available upload into the log; return the history it defines."""
-    uploads = stream_table(spark, base, "mark_rows", max_files_per_trigger)
-    annotated = validate_marks(uploads)
+    """Feed every available upload into the history and return it."""
+    root = paths.output("marks")
+    annotated = validate_marks(stream_table(spark, base, "mark_rows", max_files_per_trigger))
     valid = hist.fingerprint_rows(annotated.filter("is_valid").drop("errors", "is_valid"))
-    run_to_sink(valid, paths, "landing")
+    (valid.writeStream.foreachBatch(lambda batch, number: store_arrival(batch, number, root))
+     .option("checkpointLocation", paths.checkpoint("marks")).trigger(availableNow=True).start().awaitTermination())
     run_to_sink(annotated.filter(~F.col("is_valid")).drop("is_valid"), paths, "quarantine")
-    return history_of(spark, paths)
-
-
-def history_of(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The version history defined by everything the log holds so far."""
-    return hist.new_versions(spark.read.parquet(paths.output("landing"))) \
-        .select(*hist.HISTORY_COLUMNS)
+    if not StoredTables(spark, root).exists("history"):  # nothing has arrived yet
+        empty = spark.createDataFrame([], valid.schema)
+        return hist.stamp_batch(empty).select(*hist.HISTORY_COLUMNS)
+    return stored_history(spark, root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 import pytest
@@ -11,7 +12,8 @@ from gradeworks.operators import history as hist
 from gradeworks.operators import notifications as notes
 from gradeworks.operators.validation import split_valid, validate_marks
 from gradeworks.streaming import outbox
-from gradeworks.streaming.history import run_history_stream
+from gradeworks.sources.stored_tables import StoredTables
+from gradeworks.streaming.history import run_history_stream, store_arrival, stored_history
 from tests.compare import _norm
 
 
@@ -85,3 +87,51 @@ def test_history_stream_equals_batch_load(spark, data_root, reverse):
     got = run_history_stream(spark, staged, paths, max_files_per_trigger=1)
     want = hist.new_versions(split_valid(validate_marks(df))[0]).select(*hist.HISTORY_COLUMNS)
     assert _rows(got) == _rows(want, got.columns)
+
+
+HISTORY_STREAM_ROW = "seq long, batch_id string, business_key string, record_hash string"
+
+
+def _arrivals(spark, data_root, parts):
+    """Marks with the given (seq, upload, content) of each part; the values are made up for the test."""
+    plain = hist.fingerprint_rows(split_valid(validate_marks(spark.read.parquet(f"{data_root}/sf0.001/mark_rows.parquet")))[0])
+    rest = plain.drop("seq", "batch_id", "business_key", "record_hash").limit(1)
+    for part in parts:
+        rows = [(seq, upload, content[0], content) for seq, upload, content in part]
+        yield spark.createDataFrame(rows, HISTORY_STREAM_ROW).crossJoin(rest).select(*plain.columns)
+
+
+def test_history_takes_late_uploads_in_any_parts(spark, data_root):
+    # Upload b holds k1 until a turns up with a smaller seq; then b proves to be the earlier one after all.
+    parts = [[(20, "b", "k1"), (21, "b", "k2")], [(15, "a", "k1"), (15, "a", "k1"), (16, "a", "k3")],
+             [(10, "b", "k3")], [(30, "c", "k1"), (31, "c", "k4"), (22, "b", "k1")], [(5, "a", "k4"), (40, None, "k5")]]
+    mixed = random.Random(4)
+    parts += [[(mixed.randrange(100), mixed.choice("abcdef"), f"k{mixed.randrange(8)}") for _ in range(6)] for _ in range(3)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    so_far = None
+    for number, rows in enumerate(_arrivals(spark, data_root, parts)):
+        so_far = rows if so_far is None else so_far.unionByName(rows)
+        store_arrival(rows, number, root)
+        columns = ["seq", "batch_id", "record_hash", "bronze_batch_id"]
+        assert _rows(stored_history(spark, root), columns) == _rows(hist.new_versions(so_far), columns), number
+
+
+def test_a_stopped_arrival_is_completed_once(spark, data_root, monkeypatch):
+    first, second = _arrivals(spark, data_root, [[(20, "b", "k1")], [(10, "a", "k1"), (11, "a", "k2")]])
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store_arrival(first, 0, root)
+    write = StoredTables.append
+    for stopped in ["uploads", "history"]:
+        def stop(self, df, name, *args, stopped=stopped, **kwargs):
+            if name == stopped:
+                raise InterruptedError(name)
+            write(self, df, name, *args, **kwargs)
+
+        monkeypatch.setattr(StoredTables, "append", stop)
+        with pytest.raises(InterruptedError):
+            store_arrival(second, 1, root)
+        assert _rows(stored_history(spark, root), ["seq"]) == [(20,)]
+    monkeypatch.undo()
+    for _ in range(2):
+        store_arrival(second, 1, root)
+        assert _rows(stored_history(spark, root), ["seq"]) == [(10,), (11,)]
