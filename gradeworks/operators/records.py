@@ -8,20 +8,24 @@ from set-based scans and aggregates:
 * scores: each delete starts an epoch in which the student has no live row
   until the epoch's first valid create; the latest earlier delete is found
   with a bucketed keyed scan and each epoch's first create by an aggregate;
-* roster: presence and deletion are first-event aggregates per student;
-  e-mail uniqueness couples students, so request decisions are iterated
-  to a fixpoint.  Each decision depends only on earlier requests, so the
-  iteration converges to the sequential result in as many rounds as the
-  longest chain of dependent e-mail conflicts.  Each round's decisions
-  are written to the shared folder, which cuts the lineage.
+* roster: e-mail uniqueness couples students, so students linked by a shared
+  e-mail form a group.  Each task applies the requests of many groups in
+  order.  A group too large for one task is decided in rounds instead: all
+  requests are judged at once, given the decisions of the round before,
+  until none changes.  A decision depends on earlier requests only, so this
+  ends with the sequential result.  Each round's decisions are written to
+  the shared folder, which cuts the lineage.
 
 Rejected requests keep an outcome that says why.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -289,7 +293,113 @@ def _roster_round(reqs: DataFrame, holders: DataFrame, applied: DataFrame) -> Da
 _APPLIED = ["created", "deleted", "patched"]
 
 
-def apply_roster_changes(students: DataFrame, requests: DataFrame) -> RosterChanges:
+def _decide_in_rounds(reqs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Decide all requests at once, again and again until no decision changes."""
+    # Start from the optimistic guess that every plausible request applies.
+    applied = reqs.select("seq", (
+        F.when(F.col("op") == "create", ~F.col("_failed") & ~F.col("_present0"))
+        .when(F.col("op") == "patch", F.col("_has_fields"))
+        .otherwise(F.lit(True))).alias("_applied"))
+    # A decision depends on earlier requests only, so every round settles at
+    # least the earliest open one and the rounds end.
+    while True:
+        decided = materialize(_roster_round(reqs, holders, applied), "roster_decisions")
+        nxt = decided.select("seq", F.col("outcome").isin(*_APPLIED).alias("_applied"))
+        changed = nxt.join(applied.withColumnRenamed("_applied", "_before"), "seq") \
+            .filter(F.col("_applied") != F.col("_before")).limit(1).count()
+        applied = nxt
+        if changed == 0:
+            return decided
+
+
+def _decide_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide requests one at a time; rows with op 'holds' come first and name who has which e-mail."""
+    state: dict[int, tuple[bool, bool]] = {}  # student -> (present, deleted)
+    email_of: dict[int, str] = {}
+    holders: defaultdict[str, set[int]] = defaultdict(set)
+
+    def hold(student: int, email: str | None) -> None:
+        if email is not None:
+            holders[email_of.get(student)].discard(student)
+            holders[email].add(student)
+            email_of[student] = email
+
+    def decide(r: dict) -> str:
+        student, email = r["student_id"], r["email"]
+        present, deleted = state.get(student, (r["_present0"], r["_deleted0"]))
+        taken = email is not None and len(holders[email]) > (student in holders[email])
+        if r["op"] == "create":
+            if r["_failed"] or present or taken:
+                return "failed" if r["_failed"] else "duplicate_id" if present else "duplicate_email"
+            state[student] = (True, deleted)
+            hold(student, email)
+            return "created"
+        if not present or deleted:
+            return "missing" if r["op"] == "delete" else "rejected_not_found"
+        if r["op"] == "delete":
+            state[student] = (True, True)
+            return "deleted"
+        if not r["_has_fields"] or taken:
+            return "rejected_email_taken" if r["_has_fields"] else "unchanged"
+        hold(student, email)
+        return "patched"
+
+    for batch in batches:
+        seqs, outcomes = [], []
+        for row in batch.to_pylist():
+            if row["op"] == "holds":
+                hold(row["student_id"], row["email"])
+            else:
+                seqs.append(row["seq"])
+                outcomes.append(decide(row))
+        yield pa.RecordBatch.from_arrays([pa.array(seqs, pa.int64()), pa.array(outcomes, pa.string())], ["seq", "outcome"])
+
+
+def _linked_students(pairs: DataFrame) -> DataFrame:
+    """(student_id, _group) for students that share an e-mail with others, directly or through others.
+
+    ``pairs`` are distinct (student_id, email).  A group is named by its
+    smallest student.  In each round every group joins the smallest-named one
+    that it shares an e-mail with, and that one's own choice in turn, so long
+    chains take few rounds.
+    """
+    shared = pairs.groupBy("email").agg(F.min("student_id").alias("_low"), F.max("student_id").alias("_high")) \
+        .filter("_low < _high").select("email")
+    pairs = materialize(pairs.join(shared, "email", "left_semi"), "shared_emails")
+    names = pairs.select("student_id", F.col("student_id").alias("_group")).distinct()
+    total = None
+    while True:
+        # Names only ever get smaller, so an equal sum means that none changed.
+        last, total = total, names.agg(F.sum(F.col("_group").cast("decimal(38,0)"))).first()[0]
+        if total == last:
+            return names
+        named = pairs.join(names, "student_id")
+        least = named.groupBy("email").agg(F.min("_group").alias("_least"))
+        joined = named.join(least, "email").groupBy("_group").agg(F.min("_least").alias("_next"))
+        further = joined.select(F.col("_group").alias("_next"), F.col("_next").alias("_further"))
+        names = materialize(names.join(joined.join(further, "_next"), "_group")
+                            .select("student_id", F.col("_further").alias("_group")), "student_groups")
+
+
+def _decide_roster_requests(reqs: DataFrame, holders: DataFrame, group_rows: int) -> DataFrame:
+    """(seq, outcome) of every request, as if they were applied in ``seq`` order."""
+    claims = reqs.filter(F.col("email").isNotNull() & F.col("op").isin("create", "patch"))
+    groups = _linked_students(claims.select("student_id", "email").union(holders).distinct())
+    rows = reqs.select("seq", "op", "student_id", "email", "_present0", "_deleted0", "_failed", "_has_fields") \
+        .unionByName(holders.select(F.lit(_NEG_INF).cast("long").alias("seq"), F.lit("holds").alias("op"),
+                                    "student_id", "email"), allowMissingColumns=True) \
+        .join(groups, "student_id", "left").withColumn("_group", F.coalesce("_group", "student_id"))
+    large = materialize(rows.groupBy("_group").count().filter(F.col("count") > group_rows).select("_group"),
+                        "large_student_groups")
+    decided = rows.join(large, "_group", "left_anti").repartition("_group").sortWithinPartitions("seq") \
+        .mapInArrow(_decide_in_order, "seq long, outcome string")
+    if not large.isEmpty():
+        rest = rows.filter(F.col("op") != "holds").join(large, "_group", "left_semi")
+        decided = decided.unionByName(_decide_in_rounds(materialize(rest, "large_group_requests"), holders))
+    return materialize(decided, "roster_outcomes")
+
+
+def apply_roster_changes(students: DataFrame, requests: DataFrame, group_rows: int = 100_000) -> RosterChanges:
     """Apply roster create, patch and delete requests in ``seq`` order.
 
     create: rejected for a NULL id or blank name, an id already present
@@ -299,6 +409,9 @@ def apply_roster_changes(students: DataFrame, requests: DataFrame) -> RosterChan
     replace stored ones, ``updated_at`` takes the request time; rejected
     whole if its e-mail is held by another row.  delete: marks a present,
     not deleted row deleted.
+
+    Students linked by shared e-mails with more than ``group_rows`` requests
+    and held e-mails together are spread over tasks and decided in rounds.
     """
     initial = students.select(*STUDENT_COLUMNS)
     has_fields = F.lit(False)
@@ -320,22 +433,7 @@ def apply_roster_changes(students: DataFrame, requests: DataFrame) -> RosterChan
                           .join(claimed, "email", "left_semi").select("student_id", "email"),
                           "roster_email_holders")
 
-    # Start from the optimistic guess that every plausible request applies.
-    applied = reqs.select("seq", (
-        F.when(F.col("op") == "create", ~F.col("_failed") & ~F.col("_present0"))
-        .when(F.col("op") == "patch", F.col("_has_fields"))
-        .otherwise(F.lit(True))).alias("_applied"))
-    # A decision depends on earlier requests only, so every round settles at
-    # least the earliest open one and the rounds end.
-    while True:
-        decided = materialize(_roster_round(reqs, holders, applied), "roster_decisions")
-        nxt = decided.select("seq", F.col("outcome").isin(*_APPLIED).alias("_applied"))
-        changed = nxt.join(applied.withColumnRenamed("_applied", "_before"), "seq") \
-            .filter(F.col("_applied") != F.col("_before")).limit(1).count()
-        applied = nxt
-        if changed == 0:
-            break
-
+    decided = _decide_roster_requests(reqs, holders, group_rows)
     judged = reqs.join(decided, "seq")
     base = _next_id_base(initial)
     inserted = judged.filter(F.col("outcome") == "created").select(

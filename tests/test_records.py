@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -127,6 +128,48 @@ def test_email_chain_needs_several_rounds(spark):
     assert table[11]["updated_at"] == T0 + dt.timedelta(hours=11)
 
 
+ORDER = ["seq", "requested_at", "op", "student_id", "name", "age", "gender", "email", "previous_gpa", "status"]
+
+
+def _apply_both(spark, students, reqs, **options):
+    """Outcomes and (e-mail, deleted) by student, of the operator and of one-at-a-time application."""
+    sdf = spark.createDataFrame(students, STUDENT_DDL)
+    rdf = spark.createDataFrame([tuple(r[c] for c in ORDER) for r in reqs], STUDENT_REQUEST_DDL)
+    result = rec.apply_roster_changes(sdf, rdf, **options)
+    rows, outcomes = sequential.apply_roster(_as_dicts(sdf), reqs)
+    got = ({r["seq"]: _outcome_kind(r["outcome"]) for r in result.outcomes.collect()},
+           {r["student_id"]: (r["email"], r["is_deleted"]) for r in result.table.collect()})
+    return got, (outcomes, {s: (r["email"], r["is_deleted"]) for s, r in rows.items()})
+
+
+def _enrolled(ids):
+    # Made-up roster rows and addresses for the test.
+    return [(i, i, f"N{i}", 20, "F", f"a{i}@example.test", 3.0, "student", "active", T0, None, False) for i in ids]
+
+
+@pytest.mark.parametrize("first", ["free@example.test", "a999@example.test"])
+def test_long_chains_of_email_claims_take_few_rounds(spark, monkeypatch, first):
+    """Each of 200 students claims the address that the one before gives up, if that one's own claim succeeds."""
+    ids = random.Random(3).sample(range(900), 200)
+    reqs = [_req(n + 1, "patch", i, email=f"a{ids[n - 1]}@example.test" if n else first) for n, i in enumerate(ids)]
+    rounds = []
+    write = rec.materialize
+    monkeypatch.setattr(rec, "materialize", lambda df, name: rounds.append(name) or write(df, name))
+    got, want = _apply_both(spark, _enrolled([*ids, 999]), reqs)
+    assert got == want
+    assert len(rounds) <= 20, rounds
+
+
+@pytest.mark.parametrize("group_rows", [0, 12, 100_000])
+def test_group_size_does_not_change_outcomes(spark, group_rows):
+    pick = random.Random(8)
+    reqs = [_req(n, pick.choice(["create", "patch", "patch", "delete"]), pick.randrange(30),
+                 name=pick.choice(["Ann", " ", None]),
+                 email=pick.choice([None, f"a{pick.randrange(40)}@example.test"])) for n in range(1, 61)]
+    got, want = _apply_both(spark, _enrolled(range(12)), reqs, group_rows=group_rows)
+    assert got == want
+
+
 SCORE_REQUEST_DDL = ("seq bigint, requested_at timestamp, op string, student_id bigint, name string, "
                      "age int, gender string, quiz1_marks double, quiz2_marks double, quiz3_marks double, "
                      "midterm_marks double, final_marks double, previous_gpa double, "
