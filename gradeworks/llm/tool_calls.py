@@ -10,30 +10,60 @@ from gradeworks.session import materialize
 KEY = ["conv_id", "call_id"]
 
 
-def call_depths(calls: DataFrame) -> DataFrame:
-    """How many calls each call builds on, as (conv_id, call_id, depth); null where they form a ring.
-
-    ``after`` names the call that a call builds on.  Every round doubles how
-    far each call has looked back, so long chains take few rounds.
+def call_depths(calls: DataFrame, uses: DataFrame | None = None) -> DataFrame:
+    """The longest chain of calls that each call builds on, as (conv_id, call_id, depth).
+
+    ``after`` names a call that a call builds on; ``uses`` adds more as rows of
+    (conv_id, call_id, after).  A ring of calls, and what builds on it, has a null
+    depth.  Every round doubles how far each call has looked back along single
+    predecessors, so long chains take few rounds.  Calls with several
+    predecessors end these chains and are ordered after them, one level of
+    such calls a round.
     """
-    known = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("known"))
-    open_calls = materialize(
-        calls.join(known, ["conv_id", "after"], "left")
-        .select(*KEY, F.when(F.col("known"), F.col("after")).alias("back"),
-                F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth")), "call-depths")
+    edges = calls.select(*KEY, "after")
+    if uses is not None:
+        edges = edges.union(uses.select(*KEY, "after")).distinct()
+    known = calls.select("conv_id", F.col("call_id").alias("after"))
+    edges = edges.join(known, ["conv_id", "after"], "left_semi").select(*KEY, "after")
+    back = edges.groupBy(*KEY).agg(F.min("after").alias("back"), F.count("*").alias("number"))
+    one = F.col("number") == 1
+    reached = materialize(
+        calls.select(*KEY).join(back, KEY, "left")
+        .select(*KEY, F.coalesce(F.col("number") > 1, F.lit(False)).alias("several"), F.when(one, F.col("back")).alias("back"),
+                F.when(one, None).otherwise(F.col("call_id")).alias("root"),
+                F.when(one, 1).otherwise(0).cast("long").alias("depth")), "call-depths")
     left = None
     while True:
-        number = open_calls.where("back is not null").count()
+        number = reached.where("back is not null").count()
         if number in (0, left):
             break
         left = number
-        before = open_calls.select("conv_id", F.col("call_id").alias("back"), F.col("back").alias("further"),
-                                   F.col("depth").alias("more"))
-        open_calls = materialize(
-            open_calls.join(before, ["conv_id", "back"], "left")
-            .select(*KEY, F.col("further").alias("back"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")),
-            "call-depths")
-    return open_calls.select(*KEY, F.when(F.col("back").isNull(), F.col("depth")).alias("depth"))
+        before = reached.select("conv_id", F.col("call_id").alias("back"), F.col("back").alias("further"),
+                                F.col("root").alias("found"), F.col("depth").alias("more"))
+        reached = materialize(
+            reached.join(before, ["conv_id", "back"], "left")
+            .select(*KEY, "several", F.col("further").alias("back"), F.coalesce("root", "found").alias("root"),
+                    (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "call-depths")
+    if uses is None:
+        return reached.select(*KEY, F.when(F.col("root").isNotNull(), F.col("depth")).alias("depth"))
+
+    # From each call with several predecessors to the ends of the chains it builds on.
+    ends = reached.select("conv_id", F.col("call_id").alias("after"), "root", (F.col("depth") + 1).alias("steps"))
+    joints = materialize(edges.join(reached.where("several").select(*KEY), KEY).join(ends, ["conv_id", "after"])
+                         .groupBy(*KEY, "root").agg(F.max("steps").alias("steps")), "call-joints")
+    starts = reached.where("root = call_id and not several").select("conv_id", "root", F.lit(0).cast("long").alias("level"))
+    levels, settled = starts, 0
+    while True:
+        ready = materialize(
+            joints.join(levels, ["conv_id", "root"], "left").groupBy(*KEY)
+            .agg(F.max(F.col("level") + F.col("steps")).alias("level"), F.count_if(F.col("level").isNull()).alias("open"))
+            .where("open = 0").select("conv_id", F.col("call_id").alias("root"), "level"), "call-levels")
+        levels = starts.union(ready)
+        number = ready.count()
+        if number == settled:
+            break
+        settled = number
+    return reached.join(levels, ["conv_id", "root"], "left").select(*KEY, (F.col("depth") + F.col("level")).alias("depth"))
 
 
 def _type_of(value: Column) -> Column:
@@ -82,18 +112,20 @@ def _by_identifier(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame
                    .union(rows.where(~has_key).select(*KEY, "row", F.lit(False))))
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
+def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame, uses: DataFrame | None = None) -> DataFrame:
     """Join calls to results by identifier, order and validate them, and write canonical JSON.
 
     ``calls`` has ``conv_id``, ``position``, ``call_id``, ``after`` (the call
     it builds on, or null), ``tool`` and ``arguments`` (JSON text); ``results``
     has ``conv_id``, ``position``, ``call_id`` and ``content``; ``schemas`` has
-    ``tool``, ``name``, ``type`` (a JSON type) and ``required``.
+    ``tool``, ``name``, ``type`` (a JSON type) and ``required``.  A call that builds
+    on several others names the rest in ``uses``, as rows of ``conv_id``,
+    ``call_id`` and ``after``; rows that name an unknown call are ignored.
 
     Returns ``conv_id``, ``call_id``, ``depth``, ``position``, ``tool``,
     ``arguments``, ``result``, ``errors`` and ``message`` for each identifier.
     Within a conversation, depth and then position order every call after
-    those it builds on; a ring of calls has no depth.  ``message`` is the call
+    those it builds on; a ring of calls, and calls that build on it, have no depth.  ``message`` is the call
     with its result as JSON with sorted keys and no blanks.
 
     Of calls or results with one identifier the first by position is linked,
@@ -111,7 +143,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
               (F.col("n_calls") > 1, "repeated call"), (F.col("n_results") > 1, "repeated result"),
               (F.col("n_calls").isNotNull() & F.col("depth").isNull(), "ring of calls"),
               (F.col("answer.position") < F.col("position"), "result before call")]
-    linked = calls.join(call_depths(calls), KEY).join(results, KEY, "full").select(
+    linked = calls.join(call_depths(calls, uses), KEY).join(results, KEY, "full").select(
         *KEY, "depth", "position", "tool", "arguments", "answer", F.col("n_calls").isNotNull().alias("called"),
         F.array_compact(F.array(*[F.when(test, F.lit(name)) for test, name in checks])).alias("faults"))
 

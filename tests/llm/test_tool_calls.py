@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from gradeworks.llm.tool_calls import call_depths, link_tool_calls
 
@@ -60,5 +61,32 @@ def test_long_chains(spark):
     assert depths == {str(i): i for i in range(40)}
 
 
+def longest_chains(edges, names):
+    """Depth by repeated passes over all edges; null for rings and what builds on them."""
+    depths = {}
+    for _ in names:
+        for name in names:
+            back = edges[name] & set(names)
+            if name not in depths and back <= depths.keys():
+                depths[name] = 1 + max(depths[b] for b in back) if back else 0
+    return {name: depths.get(name) for name in names}
+
+
+def test_calls_that_build_on_several_others(spark):
+    pick = random.Random(2)
+    names = [str(i) for i in range(40)]
+    edges = {name: {str(pick.randrange(int(name))) for _ in range(pick.choice([0, 1, 1, 1, 2, 3]))} if name != "0" else set()
+             for name in names}
+    edges["7"].add("gone")
+    edges["20"].add("30")
+    edges["30"].add("20")
+    calls = [(1, 0, name, min(edges[name], default=None), "add", "{}") for name in names] + [(2, 0, "0", None, "add", "{}")]
+    uses = [(1, name, after) for name in names for after in edges[name]] + [(1, "gone", "1"), (2, "0", "1"), (None, "3", None)]
+    got = call_depths(spark.createDataFrame(calls, CALLS), spark.createDataFrame(uses, "conv_id long, call_id string, after string"))
+    want = {(1, name): depth for name, depth in longest_chains(edges, names).items()} | {(2, "0"): 0}
+    assert {(r.conv_id, r.call_id): r.depth for r in got.collect()} == want
+    assert None in want.values() and max(d for d in want.values() if d) > 3
+
+
 def test_empty_tables(spark):
     assert linked(spark, [], []) == {}
