@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from gradeworks.functions.numeric import (
     exact_mean,
@@ -275,3 +276,31 @@ def semester_comparison(silver: DataFrame) -> DataFrame:
         round_half_up(F.col("mean_grade_10") - F.lag("mean_grade_10").over(order), 2)
         .alias("mean_grade_change"),
         round_half_up(F.col("fail_pct") - F.lag("fail_pct").over(order), 1).alias("fail_pct_change"))
+
+
+# Assessments of a semester: mark column and highest possible mark.
+ASSESSMENTS = {"quiz1": ("quiz1_marks", 10), "quiz2": ("quiz2_marks", 10), "quiz3": ("quiz3_marks", 10),
+               "midterm": ("midterm_marks", 30), "final": ("final_marks", 50)}
+
+
+def assessment_analysis(silver: DataFrame) -> DataFrame:
+    """Per semester and assessment: how hard it was and how well it tells strong from weak students.
+
+    ``discrimination`` correlates the mark with the sum of the student's other
+    marks.  Those sums are exact decimals, so students with equal marks have
+    equal sums and a constant side is seen as constant.  All five assessments
+    are aggregated in one pass, without multiplying the rows.
+    """
+    exact = {c: F.col(c).cast(DecimalType(28, 16)) for c, _ in ASSESSMENTS.values()}
+    n = F.count(F.lit(1))
+    figures = []
+    for name, (column, highest) in ASSESSMENTS.items():
+        mark = F.col(column)
+        others = sum((v for c, v in exact.items() if c != column), F.lit(0).cast(DecimalType(1, 0))).cast("double")
+        figures.append(F.struct(
+            F.lit(name).alias("assessment"), n.alias("students"),
+            (exact_mean(mark).cast("double") / highest * 100).alias("mean_percent"),
+            (F.count_if(mark == 0) / n * 100).alias("zero_percent"),
+            (F.count_if(mark == highest) / n * 100).alias("full_percent"),
+            safe_corr(mark, others).alias("discrimination")))
+    return silver.groupBy("semester").agg(F.array(*figures).alias("_figures")).select("semester", F.inline("_figures"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.functions.text import double_text
-from gradeworks.operators.ordered import position_in_key
+from gradeworks.operators.ordered import next_after, position_in_key, sum_before
 
 OUTBOX_COLUMNS = [
     "source", "source_id", "position", "recipient_id", "recipient_email", "channel",
@@ -215,3 +215,52 @@ def notification_inbox(notifications: DataFrame, unread_only: bool = False) -> D
         F.count_if(F.col("is_read") == F.lit(False)).alias("unread_total"))
     return ranked.join(totals, "recipient_id").select(
         "recipient_id", "id", F.col("inbox_position").cast("long"), "inbox_total", "unread_total")
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def reading_times(notifications: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each message's kind, ``is_read`` and ``reading_time``: when a request first read it, else NULL.
+
+    A request reads one message of its recipient, or all that exist by then.
+    For the latter, messages and requests are put in one order of time per
+    recipient, scanned hour by hour, so no inbox lands in one task whole.
+    """
+    singles = requests.filter(F.col("notification_id").isNotNull()).select(
+        F.col("notification_id").alias("id"), "recipient_id", "ts")
+    messages = notifications.select("id", "recipient_id", "event_type", "channel", "is_read", "created_at")
+    one = messages.join(singles, ["id", "recipient_id"]).filter(F.col("ts") >= F.col("created_at")) \
+        .groupBy("id").agg(F.min("ts").alias("_one"))
+    inboxes = requests.filter(F.col("notification_id").isNull()).select("recipient_id", "ts").distinct()
+    # At the same instant a message comes before the request, which reads it.
+    events = messages.withColumn("_at", F.unix_micros("created_at") * 2).unionByName(
+        inboxes.withColumn("_at", F.unix_micros("ts") * 2 + 1), allowMissingColumns=True)
+    timed = next_after(events, ["recipient_id"], "_at", F.col("ts"), "_all", width=2 * MICROS_PER_HOUR)
+    return timed.filter(F.col("ts").isNull()).join(one, "id", "left").select(
+        "id", "event_type", "channel", "is_read", "created_at", F.least("_one", "_all").alias("reading_time"))
+
+
+def message_reach(notifications: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per event type and channel: messages, how many were read, and the median hours until then.
+
+    The median is exact.  It is found by running counts over the distinct
+    waiting times, minute by minute, so a frequent kind is never sorted whole
+    in one task.
+    """
+    read = reading_times(notifications, requests).withColumns({
+        "kind": F.struct("event_type", "channel"),
+        "wait": F.unix_micros("reading_time") - F.unix_micros("created_at")})
+    counts = read.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.coalesce("is_read", F.lit(False)) | F.col("wait").isNotNull()).alias("read_messages"),
+        F.count("wait").alias("timed_messages"))
+    waits = read.filter(F.col("wait").isNotNull()).groupBy("kind", "wait").agg(F.count(F.lit(1)).alias("n"))
+    placed = sum_before(waits, ["kind"], "wait", "n", "before", width=MICROS_PER_HOUR // 60)
+    # The middle of an even number of messages lies between two of them.
+    middle = (2 * F.col("before") <= F.col("timed_messages")) & (2 * (F.col("before") + F.col("n")) >= F.col("timed_messages"))
+    medians = placed.join(counts, "kind").filter(middle).groupBy("kind").agg(
+        ((F.min("wait") + F.max("wait")) / 2 / MICROS_PER_HOUR).alias("median_hours"))
+    return counts.join(medians, "kind", "left").select(
+        "kind.event_type", "kind.channel", "messages", "read_messages",
+        (F.col("read_messages") / F.col("messages") * 100).alias("read_percent"), "timed_messages", "median_hours")

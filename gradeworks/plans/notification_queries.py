@@ -145,3 +145,8 @@ def notification_outbox_build_job(spark: SparkSession, base: str) -> DataFrame:
 def inbox_unread_view_job(spark: SparkSession, base: str) -> DataFrame:
     """Every recipient's unread messages, newest first and numbered anew."""
     return notes.notification_inbox(read_table(spark, base, "notifications"), unread_only=True).drop("inbox_total")
+
+
+def message_reach_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many messages of each kind are read, and how soon."""
+    return notes.message_reach(read_table(spark, base, "notifications"), read_table(spark, base, "read_requests"))

@@ -638,6 +638,39 @@ SELECT semester, students, mean_grade_10, fail_pct,
        {_r('fail_pct - lag(fail_pct) OVER (ORDER BY semester)', 1)} AS fail_pct_change
 FROM per"""
 
+
+ASSESSMENT_ANALYSIS = SILVER + """,
+marks AS (SELECT *, quiz1_marks::DECIMAL(28, 16) AS q1, quiz2_marks::DECIMAL(28, 16) AS q2,
+                 quiz3_marks::DECIMAL(28, 16) AS q3, midterm_marks::DECIMAL(28, 16) AS m,
+                 final_marks::DECIMAL(28, 16) AS f FROM silver),
+long AS (SELECT semester, unnest([
+           {'assessment': 'quiz1', 'mark': q1, 'others': q2 + q3 + m + f, 'highest': 10},
+           {'assessment': 'quiz2', 'mark': q2, 'others': q1 + q3 + m + f, 'highest': 10},
+           {'assessment': 'quiz3', 'mark': q3, 'others': q1 + q2 + m + f, 'highest': 10},
+           {'assessment': 'midterm', 'mark': m, 'others': q1 + q2 + q3 + f, 'highest': 30},
+           {'assessment': 'final', 'mark': f, 'others': q1 + q2 + q3 + m, 'highest': 50}], recursive := true)
+         FROM marks)
+SELECT semester, assessment, count(*)::BIGINT AS students, avg(mark::DOUBLE / highest * 100) AS mean_percent,
+       avg(CASE WHEN mark = 0 THEN 100.0::DOUBLE ELSE 0 END) AS zero_percent,
+       avg(CASE WHEN mark = highest THEN 100.0::DOUBLE ELSE 0 END) AS full_percent,
+       CASE WHEN min(mark) < max(mark) AND min(others) < max(others)
+            THEN corr(mark::DOUBLE, others::DOUBLE) END AS discrimination
+FROM long GROUP BY semester, assessment"""
+
+
+MESSAGE_REACH = """
+WITH timed AS (
+  SELECT n.id, n.event_type, n.channel, n.is_read, n.created_at, min(r.ts) AS reading_time
+  FROM notifications n LEFT JOIN read_requests r
+    ON r.recipient_id = n.recipient_id AND coalesce(r.notification_id, n.id) = n.id AND r.ts >= n.created_at
+  GROUP BY ALL)
+SELECT event_type, channel, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE is_read OR reading_time IS NOT NULL)::BIGINT AS read_messages,
+       count(*) FILTER (WHERE is_read OR reading_time IS NOT NULL) / count(*) * 100 AS read_percent,
+       count(reading_time)::BIGINT AS timed_messages,
+       median((epoch_us(reading_time) - epoch_us(created_at)) / 3600000000) AS median_hours
+FROM timed GROUP BY event_type, channel"""
+
 # Every reference query, by the name of the job it checks.
 ALL = {
     "validation_summary": VALIDATION_SUMMARY,
@@ -689,4 +722,6 @@ ALL = {
     "upload_quality": UPLOAD_QUALITY,
     "student_progress": STUDENT_PROGRESS,
     "semester_comparison": SEMESTER_COMPARISON,
+    "assessment_analysis": ASSESSMENT_ANALYSIS,
+    "message_reach": MESSAGE_REACH,
 }

@@ -241,6 +241,11 @@ def semester_comparison_job(spark: SparkSession, base: str) -> DataFrame:
     return marts.semester_comparison(current_rows(spark, base))
 
 
+def assessment_analysis_job(spark: SparkSession, base: str) -> DataFrame:
+    """How hard each quiz and exam was, and how well it separated the students."""
+    return marts.assessment_analysis(current_rows(spark, base))
+
+
 def student_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return marts.student_summary(current_rows(spark, base), clock_column())
 
