@@ -188,3 +188,16 @@ def upload_quality(marks: DataFrame) -> DataFrame:
         pct_half_up(F.col("rows") - F.col("valid_rows"), F.col("rows"), 1).alias("invalid_pct"),
         "repeated_rows", "new_versions",
         (F.col("valid_rows") - F.col("new_versions")).alias("resent_rows"))
+
+
+def most_rejected_uploads(marks: DataFrame) -> DataFrame:
+    """In each semester the upload with the most invalid rows, a repeated row counted once.
+
+    Ties go to the smaller ``batch_id``; a semester without invalid rows has none.
+    """
+    from gradeworks.operators.validation import validate_marks
+
+    rejected = validate_marks(marks).filter(~F.col("is_valid")).groupBy("semester", "batch_id") \
+        .agg(F.count_distinct("seq").alias("_rows"))
+    return rejected.groupBy("semester").agg(
+        F.min_by("batch_id", F.struct(-F.col("_rows"), "batch_id")).alias("batch_id"))

@@ -13,6 +13,7 @@ rerun on its own.  Tables live under one root folder:
   make up a good part of the table, it is written anew without old rows;
 * ``student_summary``, ``cohort_analytics``, ``attendance_analytics`` and
   ``ml_features``: reporting tables, replaced whole;
+* ``withdrawn_uploads``: uploads that never enter the history again (see ``plans.upkeep``);
 * ``run_log``: one appended row per pipeline run.
 
 A table's files count once a commit names them (see ``sources.stored_tables``),
@@ -44,6 +45,8 @@ RUN_MODES = {
     "silver_only": STAGES[2:3],
     "gold_only": STAGES[3:],
 }
+BRONZE_PARTITIONS = ["semester", "bronze_loaded_date"]
+SILVER_PARTITIONS = ["semester", "letter_grade"]
 RUN_LOG_DDL = ("run_id string, run_mode string, pipeline_status string, "
                "stages array<struct<stage:string,status:string,duration_s:double,error:string>>, "
                "total_duration double, run_timestamp timestamp")
@@ -95,7 +98,7 @@ def summary_row(spark: SparkSession, valid: int, invalid: int) -> DataFrame:
                                  "total long, valid long, invalid long, pass_rate double")
 
 
-def _is_among(column: str, values: Sequence[str | None]) -> Column:
+def is_among(column: str, values: Sequence[str | None]) -> Column:
     """Whether a column has one of ``values``, of which one may be NULL."""
     found = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
     return found | F.col(column).isNull() if None in values else found
@@ -110,15 +113,17 @@ def load_history(wh: Warehouse, order: str = "seq") -> DataFrame:
     whose smallest value orders the uploads.
     """
     staged = wh.read("staging")
+    if wh.exists("withdrawn_uploads"):
+        staged = staged.join(wh.read("withdrawn_uploads"), "batch_id", "left_anti")
     current = None
     if wh.exists("bronze"):
         semesters = [r[0] for r in staged.select("semester").distinct().collect()]
-        current = wh.read("bronze").filter(_is_among("semester", semesters))
+        current = wh.read("bronze").filter(is_among("semester", semesters))
     # The fingerprinted batch is read three times (rows, upload order, first
     # upload per version); hash it once.
     hashed = hist.fingerprint_rows(staged).persist()
     new_rows = hist.new_versions(hashed, current, order).select(*hist.HISTORY_COLUMNS)
-    wh.append(new_rows, "bronze", partition_by=["semester", "bronze_loaded_date"])
+    wh.append(new_rows, "bronze", partition_by=BRONZE_PARTITIONS)
     hashed.unpersist()
     return wh.read("bronze").select(*hist.HISTORY_COLUMNS)
 
@@ -140,14 +145,14 @@ def refresh_silver(wh: Warehouse, recency: list[str] | None = None) -> DataFrame
         changed = hist.latest_per_key(wh.read("bronze", fresh), recency)
         if current:
             semesters = [r[0] for r in changed.select("semester").distinct().collect()]
-            known = wh.read("silver").filter(_is_among("semester", semesters)).select(
+            known = wh.read("silver").filter(is_among("semester", semesters)).select(
                 *[F.col(k).alias(f"_{k}") for k in hist.KEY_COLUMNS], F.struct(*recency).alias("_recency"))
             same = [changed[k].eqNullSafe(known[f"_{k}"]) for k in hist.KEY_COLUMNS]
             changed = changed.join(known, [*same, known["_recency"] >= F.struct(*[changed[c] for c in recency])], "left_anti")
-        wh.append(silver_grades(changed), "silver", ["semester", "letter_grade"], note=list(history.rows))
+        wh.append(silver_grades(changed), "silver", SILVER_PARTITIONS, note=list(history.rows))
         whole, *changes = wh._changes()
         if 2 * sum(changes) > whole:
-            wh.replace(wh.read("silver"), "silver", ["semester", "letter_grade"], note=list(history.rows))
+            wh.replace(wh.read("silver"), "silver", SILVER_PARTITIONS, note=list(history.rows))
     silver = wh.read("silver")
     kept = silver.count()
     wh.replace(wh.spark.createDataFrame([(wh.rows("bronze") - kept, kept)], "rows_removed long, rows_kept long"),

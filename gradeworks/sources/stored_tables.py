@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +116,24 @@ class StoredTables:
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), note: object = None) -> None:
         self._write(df, name, partition_by, self.last_commit(name), note)
 
+    def delete(self, name: str, matching: Callable[[DataFrame, str], DataFrame], partition_by: Sequence[str] = (),
+               add: DataFrame | None = None) -> None:
+        """Take rows out of a table, and put the rows ``add`` in if any were found.
+
+        ``matching`` joins rows with what shall go, by the join type it is given
+        (``left_semi`` or ``left_anti``).  Only folders that hold such rows are
+        written anew.
+        """
+        last = self.last_commit(name)
+        found = matching(self.read(name, folder_column="_holder"), "left_semi").select("_holder").distinct()
+        folders = {r[0] for r in found.collect()}  # one for each write at most
+        if not folders:
+            return
+        kept = matching(self.read(name, sorted(folders)), "left_anti").select(*last.schema.names)
+        others = {folder: n for folder, n in last.rows.items() if folder not in folders}
+        self._write(kept if add is None else kept.unionByName(add), name, partition_by,
+                    Commit(last.number, last.schema, others), last.note)
+
     def rows(self, name: str) -> int:
         """The number of rows written to the table, known without reading it."""
         commit = self.last_commit(name)
