@@ -47,6 +47,25 @@ def test_upload_order_is_by_smallest_seq(spark):
     assert sorted((r.batch_id, r.seq) for r in kept) == [("early", 3), ("early", 11)]
 
 
+def moves(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_current_rows_move_once(spark):
+    staged = spark.createDataFrame([mark(1, "u1", 6.0), mark(2, "u2", 7.0, hours=1), mark(3, "u3", 6.0, hours=2)], ROW_DDL)
+    latest = hist.latest_per_key(hist.new_versions(staged))
+    assert moves(latest) == 1
+    assert [r.seq for r in latest.collect()] == [2]
+
+
+def test_replayed_rows_stay_where_they_are(spark):
+    staged = hist.fingerprint_rows(spark.createDataFrame([mark(1, "u1", 6.0), mark(1, "u1", 6.0), mark(2, "u2", 7.0)], ROW_DDL))
+    history = hist.new_versions(staged.filter("seq = 2"))
+    missing = hist.missing_rows(staged, history)
+    assert moves(missing) == 0
+    assert [r.seq for r in missing.collect()] == [1, 1]
+
+
 def test_load_time_decides_latest_not_seq(spark):
     rows = [mark(1, "u1", 6.0, hours=10), mark(2, "u2", 7.0, hours=1)]
     history = hist.new_versions(spark.createDataFrame(rows, ROW_DDL))
