@@ -22,6 +22,7 @@ from gradeworks.functions.numeric import (
     safe_corr,
 )
 from gradeworks.operators.grading import WAREHOUSE_CUTS, letter_grade, preview_letter
+from gradeworks.session import materialize
 
 AGE_BANDS = [(19, "≤19"), (21, "20-21"), (23, "22-23")]
 AGE_BAND_OTHERWISE = "24+"
@@ -54,8 +55,10 @@ def dense_value_rank(df: DataFrame, partition: list[str], value: str, rank_name:
 
     Ties share a rank and leave gaps, as SQL ``rank()`` does.  The rank is
     computed on the per-(partition, value) count table, whose size is
-    bounded by the number of distinct values, then joined back.
+    bounded by the number of distinct values, then joined back.  Both steps
+    read ``df``, so it is written once instead of being derived twice.
     """
+    df = materialize(df, "ranked")
     counts = df.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_n"))
     above = Window.partitionBy(*partition).orderBy(F.desc_nulls_last(value)) \
         .rowsBetween(Window.unboundedPreceding, -1)
