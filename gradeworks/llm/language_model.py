@@ -73,20 +73,28 @@ class Block:
         return mixed(self.words[known >> 32]) * np.uint64(3) + self.words[known & 0xFFFFFFFF], which
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time: each holds a whole block, and a batch may hold many."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _counts(blocks: DataFrame, pairs: bool, buckets: int) -> DataFrame:
     """For each block, the training counts of its distinct words or pairs, by bucket."""
+    def questions(row: dict) -> pa.RecordBatch:
+        block = Block(row["texts"])
+        keys, which = block.pairs() if pairs else (block.words, block.token)
+        count = np.bincount(which[block.learns], minlength=len(keys)).astype(np.int32)
+        bucket = _bucket(keys, buckets)
+        order = np.argsort(bucket, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+        return pa.RecordBatch.from_arrays([
+            pa.array([int(bucket[i[0]]) for i in parts], pa.int64()), pa.array([row["block"]] * len(parts), pa.int64()),
+            pa.array([pack(keys[i], count[i]) for i in parts], pa.binary())], ["bucket", "block", "asked"])
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, blob in zip(batch.column("block").to_pylist(), batch.column("texts").to_pylist(), strict=True):
-                block = Block(blob)
-                keys, which = block.pairs() if pairs else (block.words, block.token)
-                count = np.bincount(which[block.learns], minlength=len(keys)).astype(np.int32)
-                bucket = _bucket(keys, buckets)
-                order = np.argsort(bucket, kind="stable")
-                parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([int(bucket[i[0]]) for i in parts], pa.int64()), pa.array([number] * len(parts), pa.int64()),
-                    pa.array([pack(keys[i], count[i]) for i in parts], pa.binary())], ["bucket", "block", "asked"])
+        yield from map(questions, _rows(batches))  # a block's arrays are freed before the next one is read
 
     def answer(table: pa.Table) -> pa.Table:
         blobs = table.column("asked").to_pylist()
@@ -173,16 +181,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def group(count: np.ndarray) -> np.ndarray:
         return np.minimum(np.log2(count + 1).astype(np.int64), CLASSES - 1)
 
+    def ratio_counts(row: dict) -> np.ndarray:
+        block, own, before, both = judged(row["texts"], row["answers"])
+        own, before, both = (x[block.learns] - 1 for x in (own, before, both))
+        ratio = both / np.maximum(before, 1) / base(own + 1, 1)
+        step = np.clip(np.round(16 * np.log2(np.maximum(ratio, 1e-30))) + RATIO_BINS // 2, 1, RATIO_BINS - 1)
+        return np.bincount(group(before) * RATIO_BINS + np.where(both > 0, step, 0).astype(np.int64),
+                           minlength=CLASSES * RATIO_BINS)
+
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(CLASSES * RATIO_BINS, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                block, own, before, both = judged(row["texts"], row["answers"])
-                own, before, both = (x[block.learns] - 1 for x in (own, before, both))
-                ratio = both / np.maximum(before, 1) / base(own + 1, 1)
-                step = np.clip(np.round(16 * np.log2(np.maximum(ratio, 1e-30))) + RATIO_BINS // 2, 1, RATIO_BINS - 1)
-                found += np.bincount(group(before) * RATIO_BINS + np.where(both > 0, step, 0).astype(np.int64),
-                                     minlength=len(found))
+        for counts in map(ratio_counts, _rows(batches)):
+            found += counts
         some = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["bin", "n"])
 
@@ -191,19 +201,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
         table[row.bin] = row.n  # at most CLASSES * RATIO_BINS rows
     weight = learn_weights(table.reshape(CLASSES, RATIO_BINS))
 
+    def scores(row: dict) -> pa.RecordBatch:
+        block, own, before, both = judged(row["texts"], row["answers"])
+        plain, mix = base(own), weight[group(before)]
+        mixture = np.where(before > 0, mix * both / np.maximum(before, 1) + (1 - mix) * plain, plain)
+        return pa.RecordBatch.from_arrays([
+            pa.array(block.doc), pa.array(block.trains), pa.array(block.size),
+            pa.array(np.add.reduceat(own > 0, block.first[:-1], dtype=np.int64)),
+            pa.array(np.full(len(block.doc), total)),
+            pa.array(np.add.reduceat(np.log10(plain), block.first[:-1])),
+            pa.array(np.add.reduceat(np.log10(mixture), block.first[:-1]))],
+            ["doc_id", "trains", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block, own, before, both = judged(row["texts"], row["answers"])
-                plain, mix = base(own), weight[group(before)]
-                mixture = np.where(before > 0, mix * both / np.maximum(before, 1) + (1 - mix) * plain, plain)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(block.doc), pa.array(block.trains), pa.array(block.size),
-                    pa.array(np.add.reduceat(own > 0, block.first[:-1], dtype=np.int64)),
-                    pa.array(np.full(len(block.doc), total)),
-                    pa.array(np.add.reduceat(np.log10(plain), block.first[:-1])),
-                    pa.array(np.add.reduceat(np.log10(mixture), block.first[:-1]))],
-                    ["doc_id", "trains", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        yield from map(scores, _rows(batches))
 
     scored = asked.mapInArrow(score, "doc_id long, trains boolean, n_tokens long, n_known long, train_tokens long, "
                                      "base_score double, score double")

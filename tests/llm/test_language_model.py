@@ -6,11 +6,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from gradeworks.llm.language_model import score_texts, text_scores_job
+from gradeworks.llm.language_model import _rows, score_texts, text_scores_job
 
 
 def tokens(text):
@@ -53,3 +55,12 @@ def test_empty_and_untrained(spark):
     assert score_texts(spark.createDataFrame([], schema)).count() == 0
     row = score_texts(spark.createDataFrame([(1, "a b", False)], schema)).first()
     assert row.score == row.base_score == 0
+
+
+def test_blocks_are_read_one_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"texts": [bytes(1 << 20)] * 16})
+    tracemalloc.start()
+    sizes = list(map(lambda row: len(row["texts"]), _rows(iter([batch]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [1 << 20] * 16 and peak < 4 << 20
