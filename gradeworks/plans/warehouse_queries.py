@@ -215,7 +215,7 @@ def current_grade_changes_job(spark: SparkSession, base: str) -> DataFrame:
     Uploads count in order of their smallest seq, invalid rows included.
     """
     rows = marks(spark, base)
-    arrival = rows.groupBy("batch_id").agg(F.min("seq").alias("arrival"))
+    arrival = hist.upload_order(rows).withColumnRenamed("_upload_order", "arrival")
     valid = split_valid(validate_marks(rows))[0].join(arrival, "batch_id")
     history = hist.new_versions(valid, order="arrival").select(*hist.HISTORY_COLUMNS, "arrival")
     changes = hist.current_row_changes(history)
