@@ -66,6 +66,15 @@ def test_replayed_rows_stay_where_they_are(spark):
     assert [r.seq for r in missing.collect()] == [1, 1]
 
 
+def test_stored_hashes_are_derived_after_rows_have_moved(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
+    new = hist.new_versions(spark.createDataFrame([mark(1, "u1", 6.0)], ROW_DDL)).select(*hist.HISTORY_COLUMNS)
+    placed = wh.placed(new, "bronze", ["semester"])
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan.split("RebalancePartitions")[0]
+    assert placed.collect() == new.collect()
+
+
 def test_load_time_decides_latest_not_seq(spark):
     rows = [mark(1, "u1", 6.0, hours=10), mark(2, "u2", 7.0, hours=1)]
     history = hist.new_versions(spark.createDataFrame(rows, ROW_DDL))
