@@ -75,6 +75,16 @@ def test_stored_hashes_are_derived_after_rows_have_moved(spark):
     assert placed.collect() == new.collect()
 
 
+def test_rows_to_store_move_once_to_their_semester(spark):
+    rows = [mark(i, f"u{i % 3}", float(i % 4), student=i % 5, semester=f"202{i % 4}-1") for i in range(40)]
+    staged = spark.createDataFrame(rows, ROW_DDL)
+    new = hist.new_versions(staged, rows=40).select(*hist.HISTORY_COLUMNS)
+    assert moves(new) == 1
+    places = new.select("semester", F.spark_partition_id()).distinct().collect()
+    assert len(places) == len({r.semester for r in places}) == 4
+    assert sorted(new.collect()) == sorted(hist.new_versions(staged).select(*hist.HISTORY_COLUMNS).collect())
+
+
 def test_load_time_decides_latest_not_seq(spark):
     rows = [mark(1, "u1", 6.0, hours=10), mark(2, "u2", 7.0, hours=1)]
     history = hist.new_versions(spark.createDataFrame(rows, ROW_DDL))
