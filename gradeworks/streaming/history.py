@@ -14,11 +14,12 @@ which order their parts arrive, makes no difference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeworks.operators import history as hist
 from gradeworks.operators.validation import validate_marks
+from gradeworks.session import materialize
 from gradeworks.sources.stored_tables import StoredTables
 from gradeworks.sources.tables import stream_table
 from gradeworks.streaming.outbox import StreamPaths, run_to_sink
@@ -26,35 +27,34 @@ from gradeworks.streaming.outbox import StreamPaths, run_to_sink
 HOLDING = [*hist.VERSION_COLUMNS, "batch_id"]
 
 
-def history_changes(log: DataFrame, uploads: DataFrame, arrival: int) -> DataFrame:
-    """What the history gains and loses with the log's rows of number ``arrival``.
+def history_changes(new: DataFrame, known: DataFrame, uploads: DataFrame, arrival: int) -> DataFrame:
+    """What the history gains and loses with the rows ``new`` of number ``arrival``.
 
-    ``uploads`` has the smallest seq that each arrival brought of an upload.
-    Only versions in the new rows, or in uploads that turn out to be earlier than
-    they seemed, can change hands; the log's wide columns are read for those
-    rows alone.
+    ``known`` holds the log's earlier rows, and ``uploads`` the smallest seq that each
+    arrival brought of an upload.  Only versions in the new rows, or in uploads that
+    turn out to be earlier than they seemed, can change hands.  Those rows move once, by
+    version; of all other rows only the keys are read.  A loss may be marked repeatedly.
     """
     older = F.col("arrival") < arrival
     order = uploads.groupBy("batch_id").agg(
         F.min("first_seq").alias("now"), F.min(F.when(older, F.col("first_seq"))).alias("before"),
         F.bool_or(older).alias("known"))
     moved = order.where(F.col("known") & F.coalesce(F.col("now") < F.col("before"), F.col("now").isNotNull()))
-    rows = log.where(~older).unionByName(log.where(older).join(moved, "batch_id", "left_semi"))
-
-    touched = rows.select(*hist.VERSION_COLUMNS).distinct()
-    holders = log.join(touched, hist.VERSION_COLUMNS, "left_semi").groupBy(*HOLDING) \
-        .agg(F.min("arrival").alias("arrival")).join(order, "batch_id") \
-        .withColumn("before", F.when(older, F.col("before")))
-    first = holders.groupBy(*hist.VERSION_COLUMNS).agg(
-        F.min("now").alias("first_now"), F.min("before").alias("first_before"))
-    judged = holders.join(first, hist.VERSION_COLUMNS).select(
-        *HOLDING, F.coalesce(F.col("now") == F.col("first_now"), F.lit(False)).alias("holds"),
-        F.coalesce(F.col("before") == F.col("first_before"), F.lit(False)).alias("held"))
-
-    gained = rows.join(judged.where("holds"), HOLDING).where(~older | ~F.col("held"))
-    lost = judged.where("held and not holds").select(*HOLDING, F.lit(True).alias("lost"))
-    changes = hist.stamp_batch(gained).select(*hist.HISTORY_COLUMNS, F.lit(False).alias("lost"))
-    return changes.unionByName(lost, allowMissingColumns=True).withColumn("arrival", F.lit(arrival).cast("long"))
+    rows = new.unionByName(known.join(moved, "batch_id", "left_semi"))
+    others = known.join(moved, "batch_id", "left_anti").select(*HOLDING, "arrival") \
+        .join(rows.select(*hist.VERSION_COLUMNS), hist.VERSION_COLUMNS, "left_semi").distinct()
+
+    version, holding = Window.partitionBy(*hist.VERSION_COLUMNS), Window.partitionBy(*HOLDING)
+    holders = rows.withColumn("is_row", F.lit(True)).unionByName(others, allowMissingColumns=True) \
+        .join(order.drop("known"), "batch_id").repartition(*hist.VERSION_COLUMNS)
+    judged = holders.withColumn("since", F.min("arrival").over(holding)) \
+        .withColumn("before", F.when(F.col("since") < arrival, F.col("before"))) \
+        .withColumns({"holds": F.coalesce(F.col("now") == F.min("now").over(version), F.lit(False)),
+                      "held": F.coalesce(F.col("before") == F.min("before").over(version), F.lit(False))})
+    gained = F.col("is_row") & F.col("holds") & (~older | ~F.col("held"))
+    changes = hist.stamp_batch(judged.where(gained | (F.col("held") & ~F.col("holds"))))
+    named = [c if c in HOLDING else F.when(F.col("holds"), F.col(c)).alias(c) for c in hist.HISTORY_COLUMNS]
+    return changes.select(*named, (~F.col("holds")).alias("lost"), F.lit(arrival).cast("long").alias("arrival"))
 
 
 def store_arrival(valid: DataFrame, number: int, root: str) -> None:
@@ -76,13 +76,20 @@ def store_arrival(valid: DataFrame, number: int, root: str) -> None:
         brought = store.read("log", [newest]).groupBy("batch_id", "arrival").agg(F.min("seq").alias("first_seq"))
         store.append(brought, "uploads", note=number)
     if lacks("history"):
-        store.append(history_changes(store.read("log"), store.read("uploads"), number), "history", ["lost"], note=number)
+        *earlier, newest = store.last_commit("log").rows
+        changes = history_changes(store.read("log", [newest]), store.read("log", earlier), store.read("uploads"), number)
+        store.append(changes, "history", ["lost"], note=number, gathered=True)
 
 
 def stored_history(spark: SparkSession, root: str) -> DataFrame:
-    """The version history as of the last micro-batch."""
+    """The version history as of the last micro-batch.
+
+    What it lost is written first.  Spark then knows how little that is and joins it
+    without moving the history.
+    """
     changes = StoredTables(spark, root).read("history")
-    lost = changes.where("lost").select(*[F.col(c).alias(f"_{c}") for c in [*HOLDING, "arrival"]])
+    lost = changes.where("lost").select(*[F.col(c).alias(f"_{c}") for c in [*HOLDING, "arrival"]]).distinct()
+    lost = materialize(lost, "lost_versions")
     same = [F.col(c) == F.col(f"_{c}") for c in HOLDING]
     return changes.where("not lost").join(lost, [*same, F.col("arrival") < F.col("_arrival")], "left_anti") \
         .select(*hist.HISTORY_COLUMNS)

@@ -13,8 +13,9 @@ from gradeworks.operators import notifications as notes
 from gradeworks.operators.validation import split_valid, validate_marks
 from gradeworks.streaming import outbox
 from gradeworks.sources.stored_tables import StoredTables
-from gradeworks.streaming.history import run_history_stream, store_arrival, stored_history
+from gradeworks.streaming.history import history_changes, run_history_stream, store_arrival, stored_history
 from tests.compare import _norm
+from tests.test_history_and_pipeline import moves
 
 
 def _rows(df, columns=None):
@@ -116,6 +117,15 @@ def test_history_takes_late_uploads_in_any_parts(spark, data_root):
         assert _rows(stored_history(spark, root), columns) == _rows(hist.new_versions(so_far), columns), number
 
 
+def test_first_arrival_moves_its_rows_once(spark, data_root):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store_arrival(*_arrivals(spark, data_root, [[(20, "b", "k1")]]), 0, root)
+    store = StoredTables(spark, root)
+    changes = history_changes(store.read("log"), store.read("log", []), store.read("uploads"), 0)
+    assert moves(changes) == 2  # the other one sums up the small table of uploads
+    assert moves(stored_history(spark, root)) == 0
+
+
 def test_a_stopped_arrival_is_completed_once(spark, data_root, monkeypatch):
     first, second = _arrivals(spark, data_root, [[(20, "b", "k1")], [(10, "a", "k1"), (11, "a", "k2")]])
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
