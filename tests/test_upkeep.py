@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradeworks.operators.history import most_rejected_uploads
 from gradeworks.plans.upkeep import erase_deleted_students, roll_over_semester, withdraw_uploads
-from gradeworks.plans.warehouse import GOLD_TABLES, Warehouse, load_history, run_pipeline
+from gradeworks.plans.warehouse import BRONZE_PARTITIONS, GOLD_TABLES, Warehouse, load_history, run_pipeline
 from tests.test_cross_service import NOTE_DDL, SCORE_DDL, STUDENT_DDL, T, note, score, student
 from tests.test_history_and_pipeline import ROW_DDL, mark
 from tests.test_incremental import Stop, folder, rows_of, stop_at
@@ -91,6 +92,14 @@ def test_semester_is_archived_once(spark, monkeypatch):
     assert wh.read("bronze").count() == 3
 
 
+def test_rows_beside_deleted_ones_do_not_move(spark, monkeypatch):
+    wh = loaded(spark, spark.createDataFrame(UPLOADED, ROW_DDL))
+    gone = F.broadcast(spark.createDataFrame([(7,)], "student_id long"))
+    monkeypatch.setattr(Warehouse, "placed", None)  # rows are moved there
+    wh.delete("bronze", lambda rows, how: rows.join(gone, "student_id", how), BRONZE_PARTITIONS, gathered=True)
+    assert {(r.student_id, r.seq) for r in wh.read("bronze").collect()} == {(8, 2), (9, 6)}
+
+
 def test_deleted_students_are_erased_everywhere(spark):
     header = "student_id,name,age,gender,quiz1_marks,quiz2_marks,quiz3_marks,midterm_marks,final_marks,previous_gpa,lectures_attended,labs_attended"
     marks = spark.createDataFrame([mark(1, "u1", 6.0), mark(1, "u1", 6.0), mark(2, "u1", 6.0, student=8), mark(3, "u1", 11.0),
