@@ -215,6 +215,20 @@ def _unlike_bits(one: Column, two: Column) -> Column:
     return F.aggregate(F.zip_with(one, two, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
 
 
+def _with_like_signatures(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose signatures allow enough overlap.
+
+    Signatures are wide, so they join the few pairs that other bounds leave, not
+    the many places of the index.
+    """
+    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    signatures = (sets.join(used, "id", "left_semi").groupBy("id").agg(F.any_value("signature").alias("signature")))
+    one, two = (signatures.select(F.col("id").alias(s), F.col("signature").alias(f"{s}_signature")) for s in "ab")
+    shared = (F.col("a_n").cast("long") + F.col("b_n") - _unlike_bits(F.col("a_signature"), F.col("b_signature"))) / 2
+    return (pairs.join(one, "a").join(two, "b").where(_alike(shared, F.col("a_n"), F.col("b_n"), percent))
+            .select(*pairs.columns))
+
+
 def _compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """``pairs`` (a, b) of set ids with the overlap of their sets.
 
@@ -324,25 +338,20 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
               .join(answers.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "overlap"), ["pivot", "id"], "left")
               .select("list", "id", "n", "at", "overlap", "component"))
     placed = materialize(placed, "open-places")
-    signatures = (sets.join(placed.select("id").distinct(), "id", "left_semi")
-                  .groupBy("id").agg(F.any_value("signature").alias("signature")))
-    placed = placed.join(signatures, "id")
     # Lists are cut into blocks by size, and a set visits only those that may hold a partner.
     x = placed.withColumn("reached", F.explode(_reached_blocks(n, at, percent))).alias("x")
     y = placed.withColumn("block", _block(n)).alias("y")
     known = [F.col(f"{s}.overlap") for s in "xy"]
     size = [F.col(f"{s}.n") for s in "xy"]
     most = F.least(*known) + F.least(size[0] - known[0], size[1] - known[1])
-    quick = (_may_be_alike(size[0], F.col("x.at"), size[1], F.col("y.at"), percent)
-             & F.coalesce(_alike(most, *size, percent), F.lit(True)))
-    shared = (size[0].cast("long") + size[1] - _unlike_bits(F.col("x.signature"), F.col("y.signature"))) / 2
     after = F.struct(size[1], F.col("y.id")) > F.struct(size[0], F.col("x.id"))
-    still = (x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.reached") == F.col("y.block"))
+    close = (x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.reached") == F.col("y.block"))
                     & after & (F.col("x.component") != F.col("y.component"))
-                    & F.when(quick, _alike(shared, *size, percent)).otherwise(F.lit(False)))
+                    & _may_be_alike(size[0], F.col("x.at"), size[1], F.col("y.at"), percent)
+                    & F.coalesce(_alike(most, *size, percent), F.lit(True)))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), size[0].alias("a_n"), size[1].alias("b_n"))
              .distinct())
-    still = materialize(still, "open-pairs")
+    still = materialize(_with_like_signatures(materialize(close, "close-pairs"), sets, percent), "open-pairs")
     groups = _join_groups(groups, _links(_compare(docs, sets, still, width), percent))
 
     grouped = (sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")

@@ -9,6 +9,7 @@ import pytest
 
 from gradeworks.llm.components import connected_components
 from gradeworks.llm.set_join import keep_one_of_each, near_copies
+from gradeworks.session import materialize
 
 
 def shingles(text):
@@ -56,6 +57,19 @@ def test_groups_match_all_pairs(spark, monkeypatch, seed):
     assert 6 < len({r[2] for r in got}) < len(rows) - 20
 
 
+def test_signatures_stay_out_of_the_join_of_places(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr("gradeworks.llm.set_join.materialize", noted)
+    near_copies(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e g")], "doc_id long, text string"))
+    joins = [plan for plan in plans if "reached" in plan]
+    assert joins and not any("signature" in plan for plan in joins)
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
