@@ -83,10 +83,11 @@ def words_of(data: np.ndarray, at: np.ndarray, table: bytes, kinds: np.ndarray |
     start[1:] &= ~solid[:-1] if kinds is None else ~solid[:-1] | (kinds[data[1:]] != kinds[data[:-1]])
     edges = at[:-1][at[:-1] < len(data)]
     start[edges] = solid[edges]
+    end = solid.copy()
+    end[:-1] &= ~solid[1:] | start[1:]
     where = np.flatnonzero(start)
-    begin = np.cumsum(solid)[where] - 1
-    letters = data[solid]
-    return Words(letters, np.append(begin, len(letters)).astype(np.int64), np.searchsorted(where, at))
+    lengths = np.flatnonzero(end) + 1 - where
+    return Words(data[solid], np.append(0, np.cumsum(lengths)), np.searchsorted(where, at))
 
 
 def hashes(values: pa.Array) -> np.ndarray:

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from gradeworks.llm.arrays import binary_array, sliced, spans, text_bytes
 
 SLICE_BYTES = 2 << 20
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 17
 MARK = "▁"  # stands for a blank in pieces
 MODEL_FILE = "piece_bpe_32k.model"
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from gradeworks.llm.pieces import decode_documents, default_model, encode_documents, load_vocabulary
+from gradeworks.llm.pieces import decode_documents, default_model, encode_documents, encode_texts, load_vocabulary
 
 # Made-up texts with odd characters.
 ODD = [None, "", " ", "   ", "a", " a  b ", "tab\tand\nline\r\n", "é😀 ありがとう", "x" * 300, "0" * 5000, "\x00a\x00", "\x00",
@@ -32,6 +34,17 @@ def test_blank_mark_in_a_text_is_reported(spark):
         1: False, 2: True}
 
 
+def test_many_distinct_words_take_little_memory():
+    vocabulary = load_vocabulary(default_model())
+    text = " ".join(f"word{i:x}" for i in range(100_000))
+    tracemalloc.start()
+    ids, _ = encode_texts(pa.array([text]), vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == SentencePieceProcessor(model_file=default_model()).encode(text)
+    assert peak < 40 * len(text)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert encode_documents(none, load_vocabulary(default_model())).count() == 0
