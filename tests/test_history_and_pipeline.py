@@ -58,6 +58,18 @@ def test_current_rows_move_once(spark):
     assert [r.seq for r in latest.collect()] == [2]
 
 
+def test_current_rows_move_once_when_spark_broadcasts_nothing_by_itself(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged = spark.createDataFrame([mark(1, "u1", 6.0), mark(2, "u2", 7.0, hours=1), mark(3, "u3", 6.0, hours=2)], ROW_DDL)
+        latest = hist.latest_per_key(hist.new_versions(staged))
+        assert moves(latest) == 1
+        assert [r.seq for r in latest.collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_replayed_rows_stay_where_they_are(spark):
     staged = hist.fingerprint_rows(spark.createDataFrame([mark(1, "u1", 6.0), mark(1, "u1", 6.0), mark(2, "u2", 7.0)], ROW_DDL))
     history = hist.new_versions(staged.filter("seq = 2"))
